@@ -88,7 +88,7 @@ def wide_name_to_day(name) -> Column:
     d = F.regexp_extract(c, WIDE_DAY_NAME_PATTERN, 2)
     y = F.regexp_extract(c, WIDE_DAY_NAME_PATTERN, 3)
     text = F.concat(F.lit("20"), y, F.lit("-"), m, F.lit("-"), d)
-    return F.when(c.rlike(WIDE_DAY_NAME_PATTERN), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(WIDE_DAY_NAME_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
 def wide_name_to_date(name: str) -> _dt.date | None:

@@ -27,8 +27,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda binding)."""
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    The optimizer may inline a column's defining expression into a later
+    lambda; a lambda evaluated per array element would then recompute it for
+    every element.  Binding the value first keeps the cost at one evaluation.
+    """
     return F.transform(F.array(value), body).getItem(0)
 
 
@@ -45,7 +50,10 @@ def repair_dips(values) -> Column:
     flat tail that is not searched again.  Only changed positions are
     accumulated; the final ``transform`` writes them over the raw values.
     """
-    v = _col(values)
+    return let(_col(values), _repair_bound)
+
+
+def _repair_bound(v: Column) -> Column:
     n = F.size(v)
     init = F.struct(
         F.lit(0).alias("i"),
@@ -93,7 +101,7 @@ def repair_dips(values) -> Column:
                 ).otherwise(acc["chg"]),
             )
 
-        return _let(found, advance)
+        return let(found, advance)
 
     def finish(res):
         def pick(x, i):
@@ -113,8 +121,9 @@ def repair_dips(values) -> Column:
 
 def increments(values) -> Column:
     """Daily increase of a cumulative array; the first day is measured from zero."""
-    v = _col(values)
-    return F.transform(v, lambda x, i: x - F.coalesce(F.get(v, i - 1), F.lit(0.0)))
+    return let(
+        _col(values), lambda v: F.transform(v, lambda x, i: x - F.coalesce(F.get(v, i - 1), F.lit(0.0)))
+    )
 
 
 def _slope(n: Column, sx: Column, sxx: Column, sy: Column, sxy: Column) -> Column:
@@ -133,7 +142,10 @@ def trend_slope(repaired) -> Column:
     every sum is an exact integer and the only rounding is the final division.
     NULL when x has no spread (one or two days).
     """
-    r = _col(repaired)
+    return let(_col(repaired), _slope_bound)
+
+
+def _slope_bound(r: Column) -> Column:
     n = F.size(r).cast("double")
     last = F.element_at(r, -1)
     m = n - 2  # x takes the values 0..m
@@ -148,7 +160,10 @@ def trend_slope(repaired) -> Column:
 
 def trend_slope_plain_x(repaired) -> Column:
     """Slope of the daily increase with the day index 0, 1, 2, ... as x; NULL below two days."""
-    r = _col(repaired)
+    return let(_col(repaired), _plain_slope_bound)
+
+
+def _plain_slope_bound(r: Column) -> Column:
     n = F.size(r).cast("double")
     last = F.element_at(r, -1)
     sx = n * (n - 1) / 2

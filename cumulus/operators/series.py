@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions import series as S
+from cumulus.functions.series import let
 from cumulus.sources.wide import series_to_long
 
 KEYS = ["State", "Country"]
@@ -59,16 +60,20 @@ def repair_summary(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     and ``total_adjustment`` the sum of absolute changes.
     """
     r = with_repaired(series)
-    v, rep = F.col("series_values"), F.col("repaired")
-    drops = F.transform(v, lambda x, i: F.coalesce(F.get(v, i - 1) - x, F.lit(0.0)))
-    pairs = F.arrays_zip(v.alias("v"), rep.alias("r"))
-    return r.select(
-        *keys,
-        F.size(F.filter(drops, lambda d: d > 0)).cast("int").alias("falls"),
-        F.size(F.filter(pairs, lambda p: p["v"] != p["r"])).cast("int").alias("changed_days"),
-        F.coalesce(F.array_max(F.filter(drops, lambda d: d > 0)), F.lit(0.0)).alias("max_fall"),
-        F.aggregate(pairs, F.lit(0.0), lambda a, p: a + F.abs(p["r"] - p["v"])).alias("total_adjustment"),
-    )
+
+    def summarise(b):
+        v = b["v"]
+        falls = F.filter(F.transform(v, lambda x, i: F.coalesce(F.get(v, i - 1) - x, F.lit(0.0))), lambda d: d > 0)
+        pairs = F.arrays_zip(v.alias("v"), b["r"].alias("r"))
+        return F.struct(
+            F.size(falls).cast("int").alias("falls"),
+            F.size(F.filter(pairs, lambda p: p["v"] != p["r"])).cast("int").alias("changed_days"),
+            F.coalesce(F.array_max(falls), F.lit(0.0)).alias("max_fall"),
+            F.aggregate(pairs, F.lit(0.0), lambda a, p: a + F.abs(p["r"] - p["v"])).alias("total_adjustment"),
+        )
+
+    both = F.struct(F.col("series_values").alias("v"), F.col("repaired").alias("r"))
+    return r.select(*keys, let(both, summarise).alias("_s")).select(*keys, "_s.*")
 
 
 def ending_in_dip(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -78,27 +83,28 @@ def ending_in_dip(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     which no raw value reaches ``r[i-1]``; it is the longest suffix of days in
     which the raw value is below the repaired value carried into it.
     """
-    r = with_repaired(series)
-    v, rep = F.col("series_values"), F.col("repaired")
-    n = F.size(v)
-    # Day i (>= 1) belongs to the unrecovered tail when v[j] < r[i-1] for all j >= i.
-    # Scanning from the end, keep the earliest such i while the condition holds.
-    carried_ok = F.transform(
-        v,
-        lambda x, i: F.when(
-            i >= 1,
-            F.array_max(F.slice(v, i + 1, n)) < F.get(rep, i - 1),
-        ).otherwise(F.lit(False)),
-    )
-    # The tail is a suffix of True values in carried_ok; its start is the first
-    # index of the trailing run of True.
-    last_false = F.aggregate(
-        carried_ok,
-        F.struct(F.lit(0).alias("k"), F.lit(-1).alias("lf")),
-        lambda a, b: F.struct((a["k"] + 1).alias("k"), F.when(~b, a["k"]).otherwise(a["lf"]).alias("lf")),
-    )["lf"]
-    tail_start = (last_false + 1).cast("int")
-    out = r.select(*keys, "first_day", v.alias("_v"), rep.alias("_r"), tail_start.alias("_t"), n.alias("_n"))
+    r = with_repaired(series).select(*keys, "first_day", F.col("series_values").alias("_v"), F.col("repaired").alias("_r"))
+
+    def tail_of(b):
+        v, rep = b["v"], b["r"]
+        n = F.size(v)
+        # Day i >= 1 is in the unrecovered tail when every v[j], j >= i, is below
+        # r[i-1]; such days form a suffix, which starts after the last day that is not.
+        in_tail = F.transform(
+            v,
+            lambda x, i: F.when(i >= 1, F.array_max(F.slice(v, i + 1, n)) < F.get(rep, i - 1)).otherwise(
+                F.lit(False)
+            ),
+        )
+        last_out = F.aggregate(
+            in_tail,
+            F.struct(F.lit(0).alias("k"), F.lit(-1).alias("lf")),
+            lambda a, t: F.struct((a["k"] + 1).alias("k"), F.when(~t, a["k"]).otherwise(a["lf"]).alias("lf")),
+        )["lf"]
+        return (last_out + 1).cast("int")
+
+    both = F.struct(F.col("_v").alias("v"), F.col("_r").alias("r"))
+    out = r.select(*keys, "first_day", "_v", "_r", let(both, tail_of).alias("_t"), F.size("_v").alias("_n"))
     out = out.where(F.col("_t") < F.col("_n"))
     return out.select(
         *keys,
@@ -117,12 +123,15 @@ def doubling_time(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     no such day exists.
     """
     r = with_repaired(series)
-    rep = F.col("repaired")
-    last = F.element_at(rep, -1)
-    idx = F.transform(rep, lambda x, i: F.when(x <= last / 2, i))
-    half = F.array_max(idx)
-    half = F.when(last != 0, half)
-    out = r.select(*keys, "first_day", last.alias("last"), half.alias("_h"), F.size(rep).alias("_n"))
+
+    def half_of(rep):
+        last = F.element_at(rep, -1)
+        half = F.array_max(F.transform(rep, lambda x, i: F.when(x <= last / 2, i)))
+        return F.struct(last.alias("last"), F.when(last != 0, half).alias("_h"), F.size(rep).alias("_n"))
+
+    out = r.select(*keys, "first_day", let(F.col("repaired"), half_of).alias("_d")).select(
+        *keys, "first_day", "_d.*"
+    )
     return out.select(
         *keys,
         "last",
@@ -132,7 +141,11 @@ def doubling_time(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 
 def rolling_mean(values: Column, window: int) -> Column:
-    """Trailing mean over the last ``window`` elements of an array, and their count."""
+    """Trailing sum (``s``) and count (``days``) over the last ``window`` elements of an array."""
+    return let(values, lambda v: _rolling_bound(v, window))
+
+
+def _rolling_bound(values: Column, window: int) -> Column:
     return F.transform(
         values,
         lambda x, i: F.struct(
@@ -168,18 +181,20 @@ def increment_anomalies(
     and is positive.
     """
     inc = with_increments(with_repaired(series))
-    v = F.col("increments")
-
-    def stats(x, i):
-        lo = F.greatest(i - lookback, F.lit(0))
-        prev = F.slice(v, lo + 1, i - lo)
-        cnt = F.size(prev).cast("double")
-        mean = F.aggregate(prev, F.lit(0.0), lambda a, y: a + y) / cnt
-        ss = F.aggregate(prev, F.lit(0.0), lambda a, y: a + (y - mean) * (y - mean))
-        sd = F.sqrt(ss / (cnt - 1))
-        return F.struct(x.alias("inc"), cnt.alias("n"), mean.alias("m"), sd.alias("s"))
-
-    flagged = inc.withColumn("_st", F.transform(v, stats))
+
+    def stats_of(v):
+        def stats(x, i):
+            lo = F.greatest(i - lookback, F.lit(0))
+            prev = F.slice(v, lo + 1, i - lo)
+            cnt = F.size(prev).cast("double")
+            mean = F.try_divide(F.aggregate(prev, F.lit(0.0), lambda a, y: a + y), cnt)
+            ss = F.aggregate(prev, F.lit(0.0), lambda a, y: a + (y - mean) * (y - mean))
+            sd = F.sqrt(F.try_divide(ss, cnt - 1))
+            return F.struct(x.alias("inc"), cnt.alias("n"), mean.alias("m"), sd.alias("s"))
+
+        return F.transform(v, stats)
+
+    flagged = inc.withColumn("_st", let(F.col("increments"), stats_of))
     long = series_to_long(flagged, keys, "_st", "_x")
     return long.where(
         (F.col("_x.n") >= min_days)
@@ -239,7 +254,7 @@ def iterative_repair(
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)
-    return series_to_long(out, keys, "_cur", "repaired").select(
+    return series_to_long(out, [*keys, "passes"], "_cur", "repaired").select(
         *keys, "day", "repaired", F.col("passes").cast("int").alias("passes")
     )
 
