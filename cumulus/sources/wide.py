@@ -34,13 +34,14 @@ def _series_frame(
     """Kept rows as ``<keys>, first_day, series_values``; keys given as (source, alias)."""
     if not value_cols:
         raise ValueError("the table has no day value columns")
-    kept = df.where(F.col(value_cols[0]).isNotNull())
     values = F.array(*[F.col(c).cast("double") for c in value_cols])
     names = F.array(*[F.lit(c) for c in value_cols])
-    framed = kept.select(*[F.col(src).alias(dst) for src, dst in key_cols], values.alias("_v"))
+    framed = df.select(*[F.col(src).alias(dst) for src, dst in key_cols], values.alias("_v")).where(
+        F.col("_v")[0].isNotNull()
+    )
     bad = first_null_position("_v")
     checked = F.when(
-        bad.isNotNull(),
+        F.col("_v")[0].isNotNull() & bad.isNotNull(),
         F.raise_error(F.concat(F.lit("NULL value in day column "), F.element_at(names, bad + 1))),
     ).otherwise(F.col("_v"))
     return framed.select(
