@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import read_table, shared_dir
+from cumulus.config import read_table, run_dir, shared_dir
 from cumulus.functions.dates import anchored_week_index, day_distance, previous_sunday, timestamp_to_day
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
@@ -157,9 +157,12 @@ def upsert_latest_bulletins(updates: DataFrame, table_dir: str) -> str:
     return upsert(rows, table_dir, _merge_latest)
 
 
-def latest_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest bulletin per area and day, published as an upserted table and read back."""
-    table_dir = f"{shared_dir(spark)}/tables/latest_bulletins/{_folder_tag(data_dir)}"
+def latest_bulletins(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Latest bulletin per area and day, upserted into a table and read back.
+
+    Without ``table_dir`` the table starts empty in a fresh folder of this run.
+    """
+    table_dir = table_dir or run_dir(spark, "latest_bulletins")
     upsert_latest_bulletins(_bulletins(spark, data_dir), table_dir)
     return read_current(spark, table_dir)
 

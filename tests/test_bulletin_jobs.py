@@ -29,3 +29,11 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def test_latest_bulletins_upsert_is_idempotent(spark, sf001, tmp_path):
+    table = str(tmp_path / "latest")
+    first = sorted((tuple(r) for r in J.latest_bulletins(spark, sf001, table).collect()), key=repr)
+    second = sorted((tuple(r) for r in J.latest_bulletins(spark, sf001, table).collect()), key=repr)
+    assert first == second
+    assert len(first) == len({(r[0], r[1]) for r in first})
