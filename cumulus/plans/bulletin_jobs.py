@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.config import read_table, run_dir, shared_dir
-from cumulus.functions.dates import anchored_week_index, day_distance, previous_sunday, timestamp_to_day
+from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
 from cumulus.sinks.reports import write_per_key_csv
@@ -102,19 +102,19 @@ def weekly_rates_all_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("stato", "counter", "week", "start_day", "rate")
 
 
-def anchored_week_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchored_week_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bulletin keyed by its anchored week."""
     df = B.with_day(_bulletins(spark, data_dir))
-    return df.select("stato", "day", anchored_week_index("day", ANCHOR).alias("week"))
+    return df.select("stato", "day", D.anchored_week_index("day", ANCHOR).alias("week"))
 
 
-def previous_sunday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_sunday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct report day with the Sunday on or before it."""
-    days = _bulletins(spark, data_dir).select(timestamp_to_day("data").alias("day")).distinct()
+    days = _bulletins(spark, data_dir).select(D.timestamp_to_day("data").alias("day")).distinct()
     return days.select(
         "day",
-        previous_sunday("day").alias("sunday"),
-        F.datediff("day", previous_sunday("day")).cast("int").alias("days_since"),
+        D.previous_sunday("day").alias("sunday"),
+        F.datediff("day", D.previous_sunday("day")).cast("int").alias("days_since"),
     )
 
 
@@ -123,9 +123,9 @@ def publication_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _bulletins(spark, data_dir)
     return df.select(
         "stato",
-        timestamp_to_day("data").alias("report_day"),
-        timestamp_to_day("published_at").alias("received_day"),
-    ).withColumn("delay_days", day_distance("report_day", "received_day").cast("int"))
+        D.timestamp_to_day("data").alias("report_day"),
+        D.timestamp_to_day("published_at").alias("received_day"),
+    ).withColumn("delay_days", D.day_distance("report_day", "received_day").cast("int"))
 
 
 def earlier_later_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,31 @@ def scan_lookup_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.scan_lookup_by_header(_groups(spark, data_dir))
 
 
+def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries listed more than once, with conflicting or missing continents, or in trim/case variants."""
+    from pyspark.sql import Window
+
+    g = _groups(spark, data_dir)
+    cont = F.col("continent")
+    usable = F.when(cont.isNotNull() & (cont != ""), cont)
+    per = g.groupBy("country").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(usable).alias("continents"),
+        F.max(usable.isNull()).alias("no_continent"),
+    )
+    variants = F.count(F.lit(1)).over(Window.partitionBy(F.lower(F.trim("country"))))
+    flagged = per.select(
+        "country",
+        "rows",
+        "continents",
+        (F.col("rows") > 1).alias("repeated"),
+        (F.col("continents") > 1).alias("conflicting"),
+        "no_continent",
+        (variants > 1).alias("variant"),
+    )
+    return flagged.where(F.col("repeated") | F.col("conflicting") | F.col("no_continent") | F.col("variant"))
+
+
 # --- per-series results ----------------------------------------------------
 
 
@@ -490,6 +515,16 @@ SELECT CASE WHEN continent IS NULL OR continent = '' THEN 'none' ELSE country EN
 FROM country_groups
 """
 SCAN_LOOKUP_BY_HEADER_SQL = SCAN_LOOKUP_BY_POSITION_SQL
+LOOKUP_CONFLICTS_SQL = """
+WITH per AS (
+    SELECT country, count(*) AS rows,
+           count(DISTINCT CASE WHEN continent IS NOT NULL AND continent <> '' THEN continent END) AS continents,
+           bool_or(continent IS NULL OR continent = '') AS no_continent
+    FROM country_groups GROUP BY country),
+f AS (SELECT country, rows, continents, rows > 1 AS repeated, continents > 1 AS conflicting, no_continent,
+             count(*) OVER (PARTITION BY lower(trim(country))) > 1 AS variant FROM per)
+SELECT * FROM f WHERE repeated OR conflicting OR no_continent OR variant
+"""
 VALID_DATE_FLAG_SQL = """
 SELECT CAST(column_index - 1 AS INTEGER) AS position, column_name AS name,
        try_strptime(regexp_extract(column_name, '^d_(\\d{1,2}_\\d{1,2}_\\d{2})$', 1), '%m_%d_%y') IS NOT NULL AS is_date,

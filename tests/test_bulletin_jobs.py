@@ -14,8 +14,8 @@ CASES = [
     (J.weekly_close, J.WEEKLY_CLOSE_SQL),
     (J.previous_week_close, J.PREVIOUS_WEEK_CLOSE_SQL),
     (J.weekly_rates_all_counters, J.WEEKLY_RATES_ALL_COUNTERS_SQL),
-    (J.anchored_week_index_job, J.ANCHORED_WEEK_INDEX_SQL),
-    (J.previous_sunday_job, J.PREVIOUS_SUNDAY_SQL),
+    (J.anchored_week_index, J.ANCHORED_WEEK_INDEX_SQL),
+    (J.previous_sunday, J.PREVIOUS_SUNDAY_SQL),
     (J.publication_delay_days, J.PUBLICATION_DELAY_DAYS_SQL),
     (J.earlier_later_bulletin, J.EARLIER_LATER_BULLETIN_SQL),
     (J.bulletin_gaps, J.BULLETIN_GAPS_SQL),

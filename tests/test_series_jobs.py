@@ -36,11 +36,18 @@ NAMES = [
     "scan_lookup_by_position",
     "scan_lookup_by_header",
     "valid_date_flag",
+    "lookup_conflicts",
 ]
 
 
 # Jobs that read whole rows or only the schema, and so never meet a series' values.
-ROW_LEVEL = {"duplicate_series_keys", "scan_lookup_by_position", "scan_lookup_by_header", "valid_date_flag"}
+ROW_LEVEL = {
+    "duplicate_series_keys",
+    "scan_lookup_by_position",
+    "scan_lookup_by_header",
+    "valid_date_flag",
+    "lookup_conflicts",
+}
 
 
 @pytest.mark.parametrize("name", NAMES)
