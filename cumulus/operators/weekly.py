@@ -3,9 +3,10 @@
 The weekly-rates job keys every daily row by an anchored week, keeps the
 latest row of each week (its *close*) and the number of rows, pairs each
 close with the close of the week before, and divides the absolute change of
-each counter by the row count.  All steps are aggregations and an equi-join
-on ``(keys, week)``, so the work spreads over areas and weeks even when one
-area dominates.
+each counter by the row count.  The closes are a hash aggregation
+on ``(keys, week)`` with partial aggregation, so the raw rows of an area that
+dominates are pre-aggregated in every task; only one row per area and week
+is shuffled and paired.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import anchored_week_index, previous_sunday
@@ -92,28 +93,28 @@ def previous_week_close(
     anchor.  A week whose previous week has no close is dropped (it still
     serves as the previous close of the week after).  Adds ``prev_day`` and
     ``prev_<counter>`` columns.
+
+    The pairing is a ``lag`` over the closes (one row per key and week), so
+    the raw rows are read and shuffled once; a window partition holds one
+    key's weeks, which the calendar bounds.
     """
     anchor_d = F.lit(anchor if not isinstance(anchor, str) else _dt.date.fromisoformat(anchor))
-    prev = closes.select(
-        *keys,
-        (F.col("week") + 1).alias("week"),
-        F.col("close_day").alias("prev_day"),
-        *[F.col(c).alias(f"prev_{c}") for c in counters],
-    )
-    joined = closes.join(prev, [*keys, "week"], "left")
+    w = Window.partitionBy(*keys).orderBy("week")
     week1 = F.col("week") == 1
-    return joined.where(week1 | F.col("prev_day").isNotNull()).select(
+    adjacent = F.lag("week").over(w) == F.col("week") - 1
+    paired = closes.select(
         *keys,
         "week",
         "close_day",
         *counters,
         "n_rows",
-        F.when(week1, previous_sunday(anchor_d)).otherwise(F.col("prev_day")).alias("prev_day"),
+        F.when(week1, previous_sunday(anchor_d)).when(adjacent, F.lag("close_day").over(w)).alias("prev_day"),
         *[
-            F.when(week1, F.lit(0).cast("long")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}")
+            F.when(week1, F.lit(0).cast("long")).when(adjacent, F.lag(c).over(w)).alias(f"prev_{c}")
             for c in counters
         ],
     )
+    return paired.where(F.col("prev_day").isNotNull())
 
 
 def mean_daily_rate(counter: str, float32: bool = False):
