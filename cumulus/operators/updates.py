@@ -130,18 +130,23 @@ def merge_updates(
 
     A current update replaces the wide value of the same key and day and adds
     days the wide table lacks; keys with conflicting wide rows are left out
-    with their updates.  One hash aggregation on ``(keys, day)`` decides.
+    with their updates.  Wide rows take order key 0 and deliveries their
+    packed (received_at, update_id) key, so one ``max_by`` per (key, day)
+    picks the latest delivery if there is one and the wide value otherwise.
+    The rows are hash-partitioned by the series key once; the aggregation,
+    and a later per-series window or gathering, reuse that partitioning.
     """
-    upd = current_values(feed, keys)
+    upd = feed.where(F.col("value").isNotNull())
     upd = upd.join(conflicts, null_safe_on(upd, conflicts, keys), "left_anti")
-    both = wide_values.select(*keys, "day", "value", F.lit(0).alias("_prio")).unionByName(
-        upd.select(*keys, "day", "value", F.lit(1).alias("_prio"))
+    zero = F.lit(0).cast("decimal(38,0)")
+    both = wide_values.select(*keys, "day", "value", zero.alias("_order")).unionByName(
+        upd.select(*keys, "day", "value", delivery_order().alias("_order"))
     )
-    merged = both.groupBy(*keys, "day").agg(
-        F.max_by("value", "_prio").alias("value"), F.max("_prio").alias("_prio")
+    merged = both.repartition(*keys).groupBy(*keys, "day").agg(
+        F.max_by("value", "_order").alias("value"), F.max("_order").alias("_order")
     )
     return merged.select(
-        *keys, "day", "value", F.when(F.col("_prio") == 1, "update").otherwise("wide").alias("source")
+        *keys, "day", "value", F.when(F.col("_order") > 0, "update").otherwise("wide").alias("source")
     )
 
 
