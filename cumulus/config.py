@@ -58,3 +58,29 @@ def join_small(
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work, when the input is too coarse.
+
+    A table stored as a few large row groups scans as a few tasks; per-row
+    work such as repairing series or parsing CSV lines would then run on a
+    few cores.  When the plan has fewer partitions than the session's
+    default parallelism the rows are redistributed round-robin; inputs that
+    already have enough splits are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder so several outputs reuse one computation.
+
+    Used for small results (weekly statistics, rates) that a job both writes
+    and returns; the lineage is cut, so a lost executor re-reads the
+    checkpoint instead of recomputing the pipeline.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -50,7 +50,12 @@ def repair_dips(values) -> Column:
     flat tail that is not searched again.  Only changed positions are
     accumulated; the final ``transform`` writes them over the raw values.
     """
-    return let(_col(values), _repair_bound)
+    return let(_col(values), _repair_or_keep)
+
+
+def _repair_or_keep(v: Column) -> Column:
+    # A series that never falls is its own repair; sort_array runs natively.
+    return F.when(F.sort_array(v) == v, v).otherwise(_repair_bound(v))
 
 
 def _repair_bound(v: Column) -> Column:
@@ -98,10 +103,21 @@ def _repair_bound(v: Column) -> Column:
                 F.when(
                     dip & f["v"].isNotNull(),
                     F.concat(acc["chg"], F.array(F.struct(i.alias("i"), halved.alias("r")))),
-                ).otherwise(acc["chg"]),
+                )
+                .otherwise(acc["chg"])
+                .alias("chg"),
             )
 
-        return let(found, advance)
+        simple = F.struct(
+            (i + 1).alias("i"),
+            x.alias("r"),
+            acc["tail"].alias("tail"),
+            acc["la"].alias("la"),
+            acc["la_i"].alias("la_i"),
+            acc["th"].alias("th"),
+            acc["chg"].alias("chg"),
+        )
+        return F.when(kept, simple).otherwise(let(found, advance))
 
     def finish(res):
         def pick(x, i):

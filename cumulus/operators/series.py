@@ -89,19 +89,21 @@ def ending_in_dip(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         v, rep = b["v"], b["r"]
         n = F.size(v)
         # Day i >= 1 is in the unrecovered tail when every v[j], j >= i, is below
-        # r[i-1]; such days form a suffix, which starts after the last day that is not.
-        in_tail = F.transform(
-            v,
-            lambda x, i: F.when(i >= 1, F.array_max(F.slice(v, i + 1, n)) < F.get(rep, i - 1)).otherwise(
-                F.lit(False)
-            ),
-        )
-        last_out = F.aggregate(
-            in_tail,
-            F.struct(F.lit(0).alias("k"), F.lit(-1).alias("lf")),
-            lambda a, t: F.struct((a["k"] + 1).alias("k"), F.when(~t, a["k"]).otherwise(a["lf"]).alias("lf")),
-        )["lf"]
-        return (last_out + 1).cast("int")
+        # r[i-1]; such days form a suffix.  Scan from the last day backwards with
+        # the running maximum of v, moving the tail start while the test holds.
+        init = F.struct((n - 1).alias("i"), F.lit(None).cast("double").alias("m"), n.alias("t"), F.lit(True).alias("on"))
+
+        def step(a, x):
+            m = F.greatest(a["m"], x)
+            holds = a["on"] & (a["i"] >= 1) & (m < F.get(rep, a["i"] - 1))
+            return F.struct(
+                (a["i"] - 1).alias("i"),
+                m.alias("m"),
+                F.when(holds, a["i"]).otherwise(a["t"]).alias("t"),
+                holds.alias("on"),
+            )
+
+        return F.aggregate(F.reverse(v), init, step)["t"].cast("int")
 
     both = F.struct(F.col("_v").alias("v"), F.col("_r").alias("r"))
     out = r.select(*keys, "first_day", "_v", "_r", let(both, tail_of).alias("_t"), F.size("_v").alias("_n"))
@@ -179,30 +181,51 @@ def increment_anomalies(
     present, ``m`` and ``s`` are the mean and sample deviation of those
     increments; the day is flagged when its increment exceeds ``m + sigmas*s``
     and is positive.
+
+    One ``aggregate`` pass per series carries the window's running sum and
+    sum of squares (adding the new day, dropping the day that leaves the
+    window), so each day costs O(1); only flagged days are collected.
     """
     inc = with_increments(with_repaired(series))
+    flag_type = "array<struct<i:int,inc:double,m:double,s:double>>"
+
+    def scan(v):
+        init = F.struct(
+            F.lit(0).alias("i"),
+            F.lit(0.0).alias("s1"),
+            F.lit(0.0).alias("s2"),
+            F.array().cast(flag_type).alias("out"),
+        )
 
-    def stats_of(v):
-        def stats(x, i):
-            lo = F.greatest(i - lookback, F.lit(0))
-            prev = F.slice(v, lo + 1, i - lo)
-            cnt = F.size(prev).cast("double")
-            mean = F.try_divide(F.aggregate(prev, F.lit(0.0), lambda a, y: a + y), cnt)
-            ss = F.aggregate(prev, F.lit(0.0), lambda a, y: a + (y - mean) * (y - mean))
-            sd = F.sqrt(F.try_divide(ss, cnt - 1))
-            return F.struct(x.alias("inc"), cnt.alias("n"), mean.alias("m"), sd.alias("s"))
-
-        return F.transform(v, stats)
-
-    flagged = inc.withColumn("_st", let(F.col("increments"), stats_of))
-    long = series_to_long(flagged, keys, "_st", "_x")
-    return long.where(
-        (F.col("_x.n") >= min_days)
-        & (F.col("_x.inc") > 0)
-        & (F.col("_x.inc") > F.col("_x.m") + sigmas * F.col("_x.s"))
-    ).select(
+        def step(a, x):
+            i = a["i"]
+            cnt = F.least(i, F.lit(lookback)).cast("double")
+            mean = a["s1"] / cnt
+            var = (a["s2"] - a["s1"] * a["s1"] / cnt) / (cnt - 1)
+            sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+            hit = (cnt >= min_days) & (x > 0) & (x > mean + sigmas * sd)
+            leaving = F.when(i >= lookback, F.get(v, i - lookback)).otherwise(F.lit(0.0))
+            return F.struct(
+                (i + 1).alias("i"),
+                (a["s1"] + x - leaving).alias("s1"),
+                (a["s2"] + x * x - leaving * leaving).alias("s2"),
+                F.when(
+                    hit,
+                    F.concat(
+                        a["out"],
+                        F.array(F.struct(i.alias("i"), x.alias("inc"), mean.alias("m"), sd.alias("s"))),
+                    ),
+                )
+                .otherwise(a["out"])
+                .alias("out"),
+            )
+
+        return F.aggregate(v, init, step)["out"]
+
+    flagged = inc.select(*keys, "first_day", let(F.col("increments"), scan).alias("_hits"))
+    return flagged.select(*keys, "first_day", F.explode("_hits").alias("_x")).select(
         *keys,
-        "day",
+        F.date_add("first_day", F.col("_x.i")).alias("day"),
         F.col("_x.inc").alias("increment"),
         F.col("_x.m").alias("baseline_mean"),
         F.col("_x.s").alias("baseline_stdev"),

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import read_table, run_dir, shared_dir
+from cumulus.config import materialize, read_table, run_dir, shared_dir
 from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
@@ -169,7 +169,7 @@ def latest_bulletins(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 def weekly_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rates of all areas written as one CSV report per area; returns the rows in order."""
-    rates = weekly_rates(spark, data_dir)
+    rates = materialize(weekly_rates(spark, data_dir))
     out_dir = f"{shared_dir(spark)}/reports/weekly_rates/{_folder_tag(data_dir)}"
     write_per_key_csv(rates, out_dir, "stato", ["week"])
     return rates.orderBy("stato", "week")

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import read_table, shared_dir
+from cumulus.config import materialize, read_table, shared_dir
 from cumulus.functions import csvtext as C
 from cumulus.operators import weekly as W
 from cumulus.sinks.reports import write_per_key_csv
@@ -69,14 +69,16 @@ def weekly_rates_from_csv_by_position(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Weekly rates per bulletin file with cells taken by position; writes one CSV report per file."""
-    rates = _rates_per_file(BL.scan_counters_by_position(_lines(spark, data_dir), date_pos, rec_pos, tests_pos))
+    rates = materialize(
+        _rates_per_file(BL.scan_counters_by_position(_lines(spark, data_dir), date_pos, rec_pos, tests_pos))
+    )
     write_per_key_csv(rates, out_dir or f"{shared_dir(spark)}/reports/csv_rates_by_position", "file", ["week"])
     return rates
 
 
 def weekly_rates_from_csv_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly rates per bulletin file with cells located from each header; writes one CSV per file."""
-    rates = _rates_per_file(BL.scan_counters_by_header(_lines(spark, data_dir)))
+    rates = materialize(_rates_per_file(BL.scan_counters_by_header(_lines(spark, data_dir))))
     write_per_key_csv(rates, out_dir or f"{shared_dir(spark)}/reports/csv_rates_by_header", "file", ["week"])
     return rates
 
@@ -88,10 +90,7 @@ def ingest_bulletin_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     the lines; good rows plus quarantined lines plus one header per file
     account for every line.
     """
-    from cumulus.config import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    parsed = BL.parse_bulletin_lines(_lines(spark, data_dir)).checkpoint(eager=True)
+    parsed = materialize(BL.parse_bulletin_lines(_lines(spark, data_dir)))
     good = parsed.where(F.col("reason").isNull()).drop("line", "reason")
     bad = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     base = out_dir or f"{shared_dir(spark)}/tables/bulletin_ingest"

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import read_table, shared_dir
+from cumulus.config import materialize, read_table, shared_dir
 from cumulus.functions.dates import wide_name_to_day
 from cumulus.operators import series as S
 from cumulus.operators import trends as T
@@ -241,7 +241,7 @@ def group_trend_stats_by_position(
     wide = _wide(spark, data_dir)
     series = Wd.scan_wide_by_position(wide, state_pos, country_pos, first_value_pos, first_day)
     lookup = L.usable_lookup(L.scan_lookup_by_position(_groups(spark, data_dir), lookup_country_pos, lookup_group_pos))
-    stats = T.group_trend_stats(series, lookup, k)
+    stats = materialize(T.group_trend_stats(series, lookup, k))
     n_days = len(wide.columns) - first_value_pos
     weeks = mondays_between(first_day, first_day + _dt.timedelta(days=n_days - 1))
     write_wide_report(stats, out_dir or f"{shared_dir(spark)}/reports/group_trend_stats_by_position", "continent", weeks)
@@ -254,21 +254,21 @@ def group_trend_stats_by_header(
     """Whole group-trend job with columns found by name; writes the report with weeks from the data."""
     series = Wd.scan_wide_by_header(_wide(spark, data_dir))
     lookup = L.usable_lookup(L.scan_lookup_by_header(_groups(spark, data_dir)))
-    stats = T.group_trend_stats(series, lookup, k)
+    stats = materialize(T.group_trend_stats(series, lookup, k))
     write_wide_report(stats, out_dir or f"{shared_dir(spark)}/reports/group_trend_stats_by_header", "continent")
     return stats
 
 
 def sink_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly group statistics pivoted to one line per continent, weeks taken from the data."""
-    stats = group_trend_stats(spark, data_dir)
+    stats = materialize(group_trend_stats(spark, data_dir))
     write_wide_report(stats, f"{shared_dir(spark)}/reports/wide_report", "continent")
     return pivot_weekly_stats(stats, "continent")
 
 
 def sink_wide_report_fixed(spark: SparkSession, data_dir: str, weeks: list[_dt.date] | None = None) -> DataFrame:
     """The same report under a fixed list of week labels (by default every week of 2020's series)."""
-    stats = group_trend_stats(spark, data_dir)
+    stats = materialize(group_trend_stats(spark, data_dir))
     weeks = weeks or mondays_between(FIRST_DAY, _dt.date(2020, 12, 31))
     write_wide_report(stats, f"{shared_dir(spark)}/reports/wide_report_fixed", "continent", weeks)
     return pivot_weekly_stats(stats, "continent", weeks)

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.config import read_table, run_dir, shared_dir
+from cumulus.config import materialize, read_table, run_dir, shared_dir
 from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
@@ -156,8 +156,8 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_trend_stats_extended(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Group trend statistics over the merged history of series that cover all of it."""
-    arrays = repaired_arrays(spark, data_dir).withColumn(
-        "_last", F.date_add("first_day", F.size("series_values") - 1)
+    arrays = materialize(
+        repaired_arrays(spark, data_dir).withColumn("_last", F.date_add("first_day", F.size("series_values") - 1))
     )
     last_day = arrays.agg(F.max("_last")).first()[0]
     full = arrays.where((F.col("first_day") == F.lit(FIRST_DAY)) & (F.col("_last") == F.lit(last_day)))

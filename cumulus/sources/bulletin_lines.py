@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.config import join_small
+from cumulus.config import join_small, spread
 from cumulus.functions import csvtext as C
 from cumulus.functions.dates import REPORT_TIME_FORMAT, report_text_to_day
 from cumulus.operators.bulletins import BULLETIN_COLUMNS
@@ -37,8 +37,8 @@ COUNTER_COLUMNS = [
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
-    """Add ``cells``: the raw CSV cells of each line."""
-    return lines.withColumn("cells", C.split_cells("line"))
+    """Add ``cells``: the raw CSV cells of each line (spread over the cores first)."""
+    return spread(lines).withColumn("cells", C.split_cells("line"))
 
 
 def filter_numeric_rows(lines: DataFrame, probe: int = 9) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.config import spread
 from cumulus.functions.dates import wide_name_to_date
 from cumulus.functions.series import first_null_position
 
@@ -36,8 +37,10 @@ def _series_frame(
         raise ValueError("the table has no day value columns")
     values = F.array(*[F.col(c).cast("double") for c in value_cols])
     names = F.array(*[F.lit(c) for c in value_cols])
-    framed = df.select(*[F.col(src).alias(dst) for src, dst in key_cols], values.alias("_v")).where(
-        F.col("_v")[0].isNotNull()
+    framed = spread(
+        df.select(*[F.col(src).alias(dst) for src, dst in key_cols], values.alias("_v")).where(
+            F.col("_v")[0].isNotNull()
+        )
     )
     bad = first_null_position("_v")
     checked = F.when(
