@@ -131,9 +131,15 @@ _TABLE_SCHEMA = "State STRING, day DATE, value DOUBLE, repaired DOUBLE, incremen
 
 def repaired_series_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged history, filled and repaired with daily increments, written partitioned by country."""
-    long = U.repaired_long_table(repaired_arrays(spark, data_dir))
+    # The compact per-series arrays are checkpointed once, so the range
+    # partitioner's sampling pass reads them instead of recomputing the merge.
+    long = U.repaired_long_table(materialize(repaired_arrays(spark, data_dir)))
+    # Range partitions on (Country, State) keep a small country's rows in one
+    # task and split a country holding a large share over several, so each
+    # task writes few country folders and no task holds a hot country alone.
+    ranged = long.repartitionByRange("Country", "State")
     out = out_dir or f"{shared_dir(spark)}/tables/repaired_series/{_tag(data_dir)}"
-    write_version(long, out, partition_by=["Country"])
+    write_version(ranged, out, partition_by=["Country"])
     table = read_current(spark, out, schema=_TABLE_SCHEMA)
     return table.select("State", "Country", "day", "value", "repaired", "increment")
 
