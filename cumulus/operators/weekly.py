@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions.dates import anchored_week_index, previous_sunday
+from cumulus.functions.dates import anchored_week_index, following_day, previous_sunday
 
 DEFAULT_ANCHOR = _dt.date(2020, 2, 24)
 
@@ -145,6 +145,6 @@ def weekly_rates(
     return paired.select(
         *keys,
         "week",
-        F.date_add("prev_day", 1).alias("start_day"),
+        following_day("prev_day").alias("start_day"),
         *[mean_daily_rate(c, float32).alias(n) for c, n in zip(counters, rate_names)],
     )
