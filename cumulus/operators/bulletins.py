@@ -124,18 +124,27 @@ def first_last_bulletin(bulletins: DataFrame) -> DataFrame:
 
     Rows with NULL ``dimessi_guariti`` are skipped.  Among rows sharing the
     first or last day, the larger ``dimessi_guariti``, then ``tamponi``, wins
-    at both ends.
+    at both ends.  Both picks are ``max`` over packed decimal keys (the first
+    one with the day mirrored), so they run as hash aggregates.
     """
+    from cumulus.operators.weekly import _pack_close, _unpack_close
+
+    counters = ["dimessi_guariti", "tamponi"]
     rows = with_day(bulletins).where(F.col("dimessi_guariti").isNotNull())
-    first = F.min(F.struct("day", F.negative("dimessi_guariti").alias("a"), F.negative("tamponi").alias("b")))
-    last = F.max(F.struct("day", "dimessi_guariti", "tamponi"))
-    agg = rows.groupBy("stato").agg(first.alias("f"), last.alias("l"))
+    # Mirroring the day around a fixed day number turns "earliest" into "latest".
+    mirror = 100_000
+    mirrored = F.date_from_unix_date(mirror - F.unix_date("day"))
+    agg = rows.groupBy("stato").agg(
+        F.max(_pack_close(mirrored, counters)).alias("f"), F.max(_pack_close(F.col("day"), counters)).alias("l")
+    )
+    first = _unpack_close(F.col("f"), counters)
+    last = _unpack_close(F.col("l"), counters)
     return agg.select(
         "stato",
-        F.col("f.day").alias("first_day"),
-        F.negative("f.a").cast("long").alias("first_recovered"),
-        F.negative("f.b").cast("long").alias("first_tests"),
-        F.col("l.day").alias("last_day"),
-        F.col("l.dimessi_guariti").cast("long").alias("last_recovered"),
-        F.col("l.tamponi").cast("long").alias("last_tests"),
+        F.date_from_unix_date(mirror - F.unix_date(first[0])).alias("first_day"),
+        first[1].alias("first_recovered"),
+        first[2].alias("first_tests"),
+        last[0].alias("last_day"),
+        last[1].alias("last_recovered"),
+        last[2].alias("last_tests"),
     )
