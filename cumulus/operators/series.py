@@ -200,8 +200,8 @@ def increment_anomalies(
         def step(a, x):
             i = a["i"]
             cnt = F.least(i, F.lit(lookback)).cast("double")
-            mean = a["s1"] / cnt
-            var = (a["s2"] - a["s1"] * a["s1"] / cnt) / (cnt - 1)
+            mean = F.try_divide(a["s1"], cnt)
+            var = F.try_divide(a["s2"] - F.try_divide(a["s1"] * a["s1"], cnt), cnt - 1)
             sd = F.sqrt(F.greatest(var, F.lit(0.0)))
             hit = (cnt >= min_days) & (x > 0) & (x > mean + sigmas * sd)
             leaving = F.when(i >= lookback, F.get(v, i - lookback)).otherwise(F.lit(0.0))
