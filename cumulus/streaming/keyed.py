@@ -5,11 +5,12 @@ on the previous week's close, a fall on the previous reported day, a current
 value on the latest of several deliveries.  Instead of re-implementing each
 rule as streaming state, a micro-batch is handled in three steps:
 
-1. its rows are appended to a raw log, once per batch id, filed under a
-   hash bucket of their group key;
+1. its rows are appended to a raw log, once per batch id, tagged with a
+   hash bucket of their group key and sorted by it;
 2. the groups (e.g. areas) it touches are recomputed from the raw log with
-   the same batch operator the batch job uses, reading only the buckets of
-   those groups;
+   the same batch operator the batch job uses; the filter on the touched
+   buckets is pushed to the Parquet scan, which skips row groups of other
+   buckets;
 3. the recomputed rows of those groups are written as a snapshot tagged
    with the batch id, with one marker row per touched group so that a
    group whose result became empty is represented too.
@@ -36,9 +37,9 @@ from cumulus.sinks.tables import _fs
 _MARK = "_group_marker"
 _BATCH = "_batch"
 _BUCKET = "_key_bucket"
-# Raw rows are filed under a hash bucket of their group key, so a batch reads
-# back only the buckets of the groups it touches.
-BUCKETS = 16
+# Raw rows carry a hash bucket of their group key and are sorted by it, so
+# Parquet row-group statistics let a batch skip the buckets it does not touch.
+BUCKETS = 64
 
 
 def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -57,15 +58,12 @@ def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
     return out
 
 
-def write_once(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_once(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of ``folder`` unless a complete copy exists."""
     if batch_id in _complete(df.sparkSession, folder):
         return
     # Folder numbers are batch id + 1 so that the starting batch (-1) sorts first.
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{folder}/b{batch_id + 1:012d}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(f"{folder}/b{batch_id + 1:012d}-{uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
@@ -77,18 +75,6 @@ def read_log(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
     return reader.parquet(*paths)
 
 
-def read_buckets(spark: SparkSession, folder: str, buckets: Sequence[int], schema) -> DataFrame:
-    """Rows of the given key buckets from every complete batch of ``folder``."""
-    wanted = {f"{_BUCKET}={b}" for b in buckets}
-    paths = []
-    for batch in sorted(_complete(spark, folder).values()):
-        fs, root, _ = _fs(spark, batch)
-        paths += [st.getPath().toString() for st in fs.listStatus(root) if st.getPath().getName() in wanted]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 class KeyedSnapshots:
     """A result kept current per group from a stream (see the module notes)."""
 
@@ -135,11 +121,10 @@ class KeyedSnapshots:
             return
         prepared = self.prepare(batch)
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.group_keys]), F.lit(self.buckets)).cast("int")
-        # One file per bucket and batch; a micro-batch is bounded by its trigger.
-        filed = prepared.withColumn(_BUCKET, bucket).repartition(_BUCKET)
-        write_once(filed, self.raw_dir, batch_id, [_BUCKET])
+        filed = prepared.withColumn(_BUCKET, bucket).sortWithinPartitions(_BUCKET)
+        write_once(filed, self.raw_dir, batch_id)
         buckets = [r[0] for r in filed.select(_BUCKET).distinct().collect()]
-        raw = read_buckets(spark, self.raw_dir, buckets, prepared.schema)
+        raw = read_log(spark, self.raw_dir, filed.schema).where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
         touched = prepared.select(*self.group_keys).distinct()
         rows = raw.join(touched, null_safe_on(raw, touched, self.group_keys), "left_semi")
         write_once(self._tag(self.recompute(rows), touched, batch_id), self.out_dir, batch_id)
