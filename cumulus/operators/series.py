@@ -117,6 +117,30 @@ def ending_in_dip(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
+def weekly_reporting(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Series that move on at most one day per Monday-to-Sunday week.
+
+    Such series report weekly totals on one day, so their daily increase is
+    zero on the other days; daily statistics over them mislead.  A series is
+    listed when it moves on at least two days and never twice in one week.
+    ``moving_days`` counts days with a positive repaired increase,
+    ``active_weeks`` the weeks holding them.
+    """
+    inc = with_increments(with_repaired(series))
+    # Day i lies in week floor((i + offset) / 7), offset = weekday of the first day (Monday 0).
+    offset = F.pmod(F.dayofweek("first_day") + 5, F.lit(7))
+    weeks = F.transform(
+        F.filter(F.transform("increments", lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda e: e["x"] > 0),
+        lambda e: F.floor((e["i"] + offset) / 7),
+    )
+    out = inc.select(
+        *keys,
+        F.size(weeks).cast("int").alias("moving_days"),
+        F.size(F.array_distinct(weeks)).cast("int").alias("active_weeks"),
+    )
+    return out.where((F.col("moving_days") >= 2) & (F.col("moving_days") == F.col("active_weeks")))
+
+
 def doubling_time(series: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Days the repaired count took to double up to the last day.
 

@@ -140,6 +140,11 @@ def series_ending_in_dip(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.ending_in_dip(kept_series(spark, data_dir))
 
 
+def weekly_reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that move on at most one day a week, i.e. report weekly totals."""
+    return S.weekly_reporting(kept_series(spark, data_dir))
+
+
 def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each repaired series took to double up to its last day."""
     return S.doubling_time(kept_series(spark, data_dir))
@@ -447,6 +452,14 @@ SELECT State, Country, last, CAST(DATE '2020-01-22' + half_pos AS DATE) AS half_
        CAST(last_pos - half_pos AS INTEGER) AS doubling_days
 FROM l LEFT JOIN h USING (sid)
 """
+WEEKLY_REPORTING_SERIES_SQL = _SERIES_BASE + """
+SELECT State, Country, moving_days, active_weeks FROM (
+    SELECT any_value(State) AS State, any_value(Country) AS Country,
+           CAST(count(*) FILTER (WHERE increment > 0) AS INTEGER) AS moving_days,
+           CAST(count(DISTINCT date_trunc('week', day)) FILTER (WHERE increment > 0) AS INTEGER) AS active_weeks
+    FROM inc GROUP BY sid)
+WHERE moving_days >= 2 AND moving_days = active_weeks
+"""
 ROLLING_7DAY_INCREMENTS_SQL = _SERIES_BASE + """
 SELECT State, Country, day,
        avg(increment) OVER (PARTITION BY sid ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean7,

@@ -25,6 +25,7 @@ NAMES = [
     "series_repair_summary",
     "series_ending_in_dip",
     "doubling_time",
+    "weekly_reporting_series",
     "rolling_7day_increments",
     "increment_anomalies",
     "weekly_stats_by_country",
