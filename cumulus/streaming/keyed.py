@@ -42,15 +42,19 @@ _BUCKET = "_key_bucket"
 BUCKETS = 64
 
 
-def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Batch id -> path of its complete attempt, for every complete batch in ``folder``."""
+def _complete(spark: SparkSession, folder: str, prefix: str = "b") -> dict[int, str]:
+    """Batch id -> path of its complete attempt, for every complete batch in ``folder``.
+
+    ``prefix`` ``b`` lists batches, ``c`` lists compactions (named after the
+    last batch they include).
+    """
     fs, root, jvm = _fs(spark, folder)
     if not fs.exists(root):
         return {}
     out: dict[int, str] = {}
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("b")):
+        if not (st.isDirectory() and name.startswith(prefix)):
             continue
         head = name[1:].split("-", 1)[0]
         if head.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
@@ -67,14 +71,28 @@ def write_once(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
-    """All complete batches of ``folder`` (one attempt each), or ``None`` when there are none."""
-    paths = sorted(_complete(spark, folder).values())
+    """The log of ``folder``: its newest compaction plus every complete batch after it.
+
+    Returns ``None`` when the log is empty.
+    """
+    compactions = _complete(spark, folder, "c")
+    upto = max(compactions) if compactions else None
+    batches = _complete(spark, folder)
+    paths = ([compactions[upto]] if upto is not None else []) + [
+        p for bid, p in sorted(batches.items()) if upto is None or bid > upto
+    ]
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*paths)
 
 
+def _write_compaction(df: DataFrame, folder: str, upto: int) -> None:
+    if upto in _complete(df.sparkSession, folder, "c"):
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/c{upto + 1:012d}-{uuid.uuid4().hex}")
+
+
 class KeyedSnapshots:
     """A result kept current per group from a stream (see the module notes)."""
 
@@ -137,12 +155,32 @@ class KeyedSnapshots:
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
         return w.start()
 
+    def _newest_rows(self, log: DataFrame) -> DataFrame:
+        newest = log.groupBy(*self.group_keys).agg(F.max(_BATCH).alias("_newest"))
+        cond = null_safe_on(log, newest, self.group_keys) & (log[_BATCH] == newest["_newest"])
+        return log.join(newest, cond, "left_semi")
+
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The current result: per group, the rows of the newest snapshot that touched it."""
         log = read_log(spark, self.out_dir)
         if log is None:
             return None
-        newest = log.groupBy(*self.group_keys).agg(F.max(_BATCH).alias("_newest"))
-        cond = null_safe_on(log, newest, self.group_keys) & (log[_BATCH] == newest["_newest"])
-        picked = log.join(newest, cond, "left_semi")
-        return picked.where(~F.col(_MARK)).drop(_MARK, _BATCH)
+        return self._newest_rows(log).where(~F.col(_MARK)).drop(_MARK, _BATCH)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the logs up to the newest complete batch into one compaction each.
+
+        The raw rows are rewritten sorted by key bucket (large files whose
+        row-group statistics let later batches skip other buckets); the
+        snapshots keep only each group's newest rows.  Readers switch to the
+        compaction once it is complete; older folders are left for a
+        retention job.  Safe to run between batches of a running stream.
+        """
+        for folder, fold in ((self.raw_dir, lambda log: log.sortWithinPartitions(_BUCKET)),
+                             (self.out_dir, self._newest_rows)):
+            batches = _complete(spark, folder)
+            if not batches:
+                continue
+            upto = max(batches)
+            log = read_log(spark, folder)
+            _write_compaction(fold(log), folder, upto)
