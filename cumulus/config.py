@@ -69,8 +69,13 @@ def spread(df: DataFrame) -> DataFrame:
     default parallelism the rows are redistributed round-robin; inputs that
     already have enough splits are left alone.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the planner's split.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
