@@ -26,6 +26,12 @@ _ID_SLOT = 10**20
 _ID_OFFSET = 2**63
 
 
+def ntz_micros(col) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ or DATE, independent of the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+
+
 def delivery_order(received_at: str = "received_at", update_id: str = "update_id") -> Column:
     """One DECIMAL(38,0) that orders deliveries by ``received_at``, then ``update_id``.
 
@@ -35,7 +41,7 @@ def delivery_order(received_at: str = "received_at", update_id: str = "update_id
     def big(n: int) -> Column:
         return F.lit(str(n)).cast("decimal(38,0)")
 
-    micros = F.unix_micros(F.col(received_at).cast("timestamp")).cast("decimal(38,0)")
+    micros = ntz_micros(received_at).cast("decimal(38,0)")
     uid = (F.col(update_id).cast("decimal(38,0)") + big(_ID_OFFSET)).cast("decimal(38,0)")
     return (micros * big(_ID_SLOT) + uid).cast("decimal(38,0)")
 
@@ -76,8 +82,7 @@ def late_deliveries_by_day(feed: DataFrame, keys: Sequence[str] = KEYS, late_hou
     its day.  Two partial aggregations (per key and day, then per day)
     replace distinct counts.
     """
-    start = F.unix_micros(F.col("day").cast("timestamp"))
-    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - start
+    delay_us = ntz_micros("received_at") - ntz_micros("day")
     per_key = (
         dedupe_deliveries(feed)
         .groupBy("day", *keys)
