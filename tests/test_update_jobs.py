@@ -55,3 +55,13 @@ def test_merge_rerun_leaves_table_unchanged(spark, sf001, tmp_path):
     first = sorted((tuple(r) for r in J.merge_series_updates(spark, sf001, table).collect()), key=repr)
     second = sorted((tuple(r) for r in J.merge_series_updates(spark, sf001, table).collect()), key=repr)
     assert first == second
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(J.late_updates_report(spark, sf001), J.LATE_UPDATES_REPORT_SQL, sf001)
+        assert_same(J.restatement_diff(spark, sf001), J.RESTATEMENT_DIFF_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
