@@ -89,3 +89,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def folder_tag(data_dir: str) -> str:
+    """Stable short tag of an input folder, so outputs of different inputs stay apart."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

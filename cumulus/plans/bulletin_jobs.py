@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import materialize, read_table, run_dir, shared_dir
+from cumulus.config import folder_tag, materialize, read_table, run_dir, shared_dir
 from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
@@ -23,13 +23,6 @@ ANCHOR = _dt.date(2020, 2, 24)
 RATE_COUNTERS = ["dimessi_guariti", "tamponi"]
 
 
-def _folder_tag(data_dir: str) -> str:
-    """Stable short tag of an input folder, so each input keeps its own output table."""
-    import hashlib
-
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bulletins")
 
@@ -170,7 +163,7 @@ def latest_bulletins(spark: SparkSession, data_dir: str, table_dir: str | None =
 def weekly_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rates of all areas written as one CSV report per area; returns the rows in order."""
     rates = materialize(weekly_rates(spark, data_dir))
-    out_dir = f"{shared_dir(spark)}/reports/weekly_rates/{_folder_tag(data_dir)}"
+    out_dir = f"{shared_dir(spark)}/reports/weekly_rates/{folder_tag(data_dir)}"
     write_per_key_csv(rates, out_dir, "stato", ["week"])
     return rates.orderBy("stato", "week")
 

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.config import materialize, read_table, run_dir, shared_dir
+from cumulus.config import folder_tag, materialize, read_table, run_dir, shared_dir
 from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
@@ -84,12 +84,6 @@ def merged_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return U.merge_updates(values, _feed(spark, data_dir), conflicts), conflicts
 
 
-def _tag(data_dir: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def upsert_merged(merged: DataFrame, table_dir: str) -> str:
     """Upsert merged rows into the long table at ``table_dir``, keyed by State, Country, day.
 
@@ -138,7 +132,7 @@ def repaired_series_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     # task and split a country holding a large share over several, so each
     # task writes few country folders and no task holds a hot country alone.
     ranged = long.repartitionByRange("Country", "State")
-    out = out_dir or f"{shared_dir(spark)}/tables/repaired_series/{_tag(data_dir)}"
+    out = out_dir or f"{shared_dir(spark)}/tables/repaired_series/{folder_tag(data_dir)}"
     write_version(ranged, out, partition_by=["Country"])
     table = read_current(spark, out, schema=_TABLE_SCHEMA)
     return table.select("State", "Country", "day", "value", "repaired", "increment")

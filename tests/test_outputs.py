@@ -18,9 +18,9 @@ def _local(path: str) -> str:
 def test_weekly_rates_report_writes_one_ordered_csv_per_area(spark, sf001):
     rows = BJ.weekly_rates_report(spark, sf001).collect()
     assert [(r.stato, r.week) for r in rows] == sorted((r.stato, r.week) for r in rows)
-    from cumulus.config import shared_dir
+    from cumulus.config import folder_tag, shared_dir
 
-    base = f"{shared_dir(spark)}/reports/weekly_rates/{BJ._folder_tag(sf001)}"
+    base = f"{shared_dir(spark)}/reports/weekly_rates/{folder_tag(sf001)}"
     version = _local(current_version(spark, base))
     folders = sorted(glob.glob(f"{version}/_report=*"))
     assert len(folders) == len({r.stato for r in rows})
