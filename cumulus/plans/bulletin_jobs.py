@@ -45,7 +45,7 @@ def weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_rates_float32(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly rates computed in 32-bit floats, as the original printed report."""
+    """Weekly rates computed in 32-bit floats, so 83 / 7 prints as 11.857142."""
     return weekly_rates_of(_bulletins(spark, data_dir), float32=True)
 
 
