@@ -47,24 +47,27 @@ def latest_bulletins(bulletins: DataFrame) -> DataFrame:
 
     Ties on ``published_at`` go to the larger ``tamponi``, then the larger
     ``dimessi_guariti`` (NULL lowest), then the later ``data``; the remaining
-    columns only decide between rows that agree on all of these.  The pick is
-    a ``max`` over a struct, so it is independent of row order and of how
-    often a row was delivered, and rerunning it on its own output is a no-op.
+    columns only order rows that agree on all of these, so the pick is
+    independent of row order and of how often a row was delivered, and
+    rerunning it on its own output is a no-op.  ``row_number() = 1`` over the
+    (area, day) window lets Spark pre-limit each task's rows before the
+    shuffle; a window partition holds one area's bulletins of one day.
     """
     rest = [c for c in BULLETIN_COLUMNS if c not in ("data", "stato", "tamponi", "dimessi_guariti")]
-    order = F.struct(
-        "published_at", "tamponi", "dimessi_guariti", "data", *rest
-    ).alias("_pick")
-    picked = (
-        with_day(bulletins)
-        .groupBy("stato", "day")
-        .agg(F.max(order).alias("_pick"))
-    )
+    order = [
+        F.col("published_at").desc(),
+        F.col("tamponi").desc_nulls_last(),
+        F.col("dimessi_guariti").desc_nulls_last(),
+        F.col("data").desc(),
+        *[F.col(c).desc_nulls_last() for c in rest],
+    ]
+    w = Window.partitionBy("stato", "day").orderBy(*order)
+    picked = with_day(bulletins).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return picked.select(
         "stato",
         "day",
-        *[F.col(f"_pick.{c}").alias(c) for c in BULLETIN_COLUMNS if c != "stato"],
-        F.col("_pick.published_at").alias("published_at"),
+        *[c for c in BULLETIN_COLUMNS if c != "stato"],
+        "published_at",
     )
 
 
