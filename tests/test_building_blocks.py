@@ -42,3 +42,16 @@ def test_spread_only_splits_coarse_inputs(spark):
     assert spread(coarse).rdd.getNumPartitions() == parallelism
     assert spread(fine).rdd.getNumPartitions() == parallelism * 2
     assert sorted(r.id for r in spread(coarse).collect()) == list(range(100))
+
+
+def test_versioned_table_reads_newest_complete_version(spark, tmp_path):
+    from cumulus.sinks.tables import current_version, read_current, write_version
+
+    table = str(tmp_path / "t")
+    assert read_current(spark, table) is None
+    write_version(spark.range(3), table)
+    second = write_version(spark.range(5), table)
+    # A version whose write did not finish (no _SUCCESS marker) is ignored.
+    (tmp_path / "t" / "v00000003").mkdir()
+    assert current_version(spark, table).endswith(second.rsplit("/", 1)[1])
+    assert read_current(spark, table).count() == 5
