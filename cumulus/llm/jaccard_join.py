@@ -41,35 +41,25 @@ def _node(tokens: np.ndarray) -> int:
     return int((mix(tokens + np.uint64(len(tokens))).sum(dtype=np.uint64)).astype(np.int64))
 
 
-def prefix(tokens: np.ndarray, frequent: np.ndarray, order: np.uint64) -> np.ndarray:
-    """The tokens that a set of similarity 3/4 to ``tokens`` must share one of, under one order."""
+def prefix(tokens: np.ndarray, frequent: np.ndarray, order: np.uint64) -> tuple[np.ndarray, int]:
+    """The tokens that a set of similarity 3/4 to ``tokens`` must share one of, as one order has them.
+
+    Also returns how many of them come before the frequent ones.
+    """
     size = len(tokens) - -(-PARTS[0] * len(tokens) // PARTS[1]) + 1
     late = np.zeros(len(tokens), bool)
     if len(frequent):
         late = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-    rank = mix(tokens ^ order) if order else tokens
-    early, rest = tokens[~late], tokens[late]
-    if size <= len(early):
-        return early[np.argpartition(rank[~late], size - 1)[:size]]
-    return np.concatenate([early, rest[np.argsort(rank[late])[: size - len(early)]]])
-
-
-def _sketch(tokens: np.ndarray) -> bytes:
-    """Tokens counted by hash, two to a counter on average; 255 stands for no upper bound."""
-    bits = max(3, (len(tokens) // 2).bit_length())
-    return np.minimum(np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    early = _first(tokens[~late], size, order)
+    return np.concatenate([early, _first(tokens[late], size - len(early), order)]), len(early)
 
 
-def may_link(a: bytes, b: bytes, n: int, m: int) -> bool:
-    """False only if the sketches show that sets of ``n`` and ``m`` tokens share too few."""
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    if max(x.max(), y.max()) == 255:
-        return True
-    x, y = x.astype(np.int64), y.astype(np.int64)
-    if len(x) != len(y):
-        size = min(len(x), len(y))
-        x, y = x.reshape(size, -1).sum(1), y.reshape(size, -1).sum(1)
-    return enough(int(np.minimum(x, y).sum()), n, m)
+def _first(tokens: np.ndarray, size: int, order: np.uint64) -> np.ndarray:
+    rank = mix(tokens ^ order)
+    if 0 < size < len(tokens):
+        near = np.argpartition(rank, size - 1)[:size]
+        tokens, rank = tokens[near], rank[near]
+    return tokens[np.argsort(rank)[:size]]
 
 
 def enough(shared: int, n: int, m: int) -> bool:
@@ -80,7 +70,7 @@ def enough(shared: int, n: int, m: int) -> bool:
 def similar(a: np.ndarray, b: np.ndarray, frequent: np.ndarray) -> bool:
     """Whether two sorted sets link: first the prefixes under the further orders, then the whole sets."""
     for order in ORDERS[1:]:
-        if not np.isin(prefix(a, frequent, order), prefix(b, frequent, order)).any():
+        if not np.isin(prefix(a, frequent, order)[0], prefix(b, frequent, order)[0]).any():
             return False
     both = np.sort(np.concatenate([a, b]))
     return enough(int((both[1:] == both[:-1]).sum()), len(a), len(b))
@@ -91,15 +81,15 @@ def _row() -> Column:
 
 
 def token_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, row, node, n, sketch`` of every document: its set's name, size and sketch."""
+    """``doc_id, row, node, n`` of every document: the name and size of its set."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(_node(s), len(s), _sketch(s)) for part in slices(batch.pop("text")) for s in shingle_sets(part)]
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(sets, columns=["node", "n", "sketch"])], axis=1)
+            sets = [(_node(s), len(s)) for part in slices(batch.pop("text")) for s in shingle_sets(part)]
+            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(sets, columns=["node", "n"])], axis=1)
 
     rows = docs.select("doc_id", _row(), "text")
-    return rows.mapInPandas(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, node long, n long, sketch binary")
+    return rows.mapInPandas(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, node long, n long")
 
 
 def frequent_tokens(docs: DataFrame) -> np.ndarray:
@@ -133,44 +123,39 @@ def frequent_tokens(docs: DataFrame) -> np.ndarray:
 
 
 def prefix_index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``token, node, n``: the prefix under the first order of every distinct set, for tokens of two or more sets."""
+    """The prefix under the first order of every distinct set, for tokens that two or more sets have there.
+
+    ``token, node, n, early, place``: ``place`` is the token's place in the set's
+    order, and the first ``early`` places hold tokens that are not frequent.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT values
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()  # copies within a task are left out at once
         for batch in batches:
             for part in slices(batch["text"]):
-                tokens, nodes, sizes = [], [], []
+                tokens, sets = [], []
                 for own in shingle_sets(part):
                     node = _node(own)
                     if len(own) and node not in seen:
                         seen.add(node)
-                        tokens.append(prefix(own, shared.value, ORDERS[0]))
-                        nodes.append(node)
-                        sizes.append(len(own))
+                        first, early = prefix(own, shared.value, ORDERS[0])
+                        tokens.append(first)
+                        sets.append((node, len(own), early))
                 if tokens:
                     lengths = [len(t) for t in tokens]
-                    yield pd.DataFrame(
-                        {"token": np.concatenate(tokens).astype(np.int64), "node": np.repeat(nodes, lengths), "n": np.repeat(sizes, lengths)}
-                    )
+                    rows = pd.DataFrame(np.repeat(np.array(sets, np.int64), lengths, axis=0), columns=["node", "n", "early"])
+                    rows["place"] = np.concatenate([np.arange(n) for n in lengths])
+                    rows.insert(0, "token", np.concatenate(tokens).astype(np.int64))
+                    yield rows
 
-    rows = docs.select("text").mapInPandas(prefixes, "token long, node long, n long")
+    rows = docs.select("text").mapInPandas(prefixes, "token long, node long, n long, early long, place long")
     several = rows.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo != hi").select("token")
     return rows.join(several, "token").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The pairs ``a, b`` of nodes that link: a bound from the sketches first, then the whole sets."""
-    sketches = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min("row").alias("row"))
-    side = lambda name: sketches.select(*(F.col(c).alias(f"{c}_{name}") for c in ("n", "sketch", "row")), F.col("node").alias(name))
-
-    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ok = [may_link(*x) for x in zip(batch["sketch_a"], batch["sketch_b"], batch["n_a"], batch["n_b"])]
-            yield batch.loc[np.array(ok, bool), ["a", "b", "row_a", "row_b"]]
-
-    left = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "row_a", "row_b", "n_a", "n_b", "sketch_a", "sketch_b")
-    left = saved(left.mapInPandas(possible, "a long, b long, row_a long, row_b long"), "possible_pairs")
+    """The pairs ``a, b`` of nodes whose whole sets link."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,7 +163,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, frequent: np.n
                 found = [(_node(s), s.tobytes()) for s in shingle_sets(part)]
                 yield pd.DataFrame(found, columns=["node", "tokens"])
 
-    wanted = left.select(F.col("row_a").alias("row")).union(left.select("row_b")).distinct()
+    pairs = saved(pairs, "candidate_pairs")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
     texts = docs.select(_row(), "text").join(wanted, "row").dropDuplicates(["row"]).select("text")
     tokens = saved(texts.mapInPandas(hashed, "node long, tokens binary"), "candidate_sets")
 
@@ -188,52 +175,75 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, frequent: np.n
             yield batch.loc[np.array(ok, bool), ["a", "b"]]
 
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    full = left.select("a", "b").join(tokens.toDF("a", "x"), "a").join(tokens.toDF("b", "y"), "b")
+    full = pairs.join(tokens.toDF("a", "x"), "a").join(tokens.toDF("b", "y"), "b")
     return full.select("a", "b", "x", "y").mapInPandas(linked, "a long, b long")
 
 
+def _leader_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each token's leader with the sets of other components; pairs with few common tokens can wait."""
+    pairs = own.join(groups.select("token", "leader.*"), "token").where("component != leader_component")
+    shared = pairs.groupBy("node", "leader").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"))
+    return shared.where("40 * shared >= n").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+
+
+def _all_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair of sets of different components that can still link.
+
+    The first token that two sets have in common leaves them enough tokens
+    after it, or they do not link.  So a frequent token makes a pair only where
+    that holds.  Pairs without such a token are bounded by the number of their
+    other common tokens: one set's early part ends first, up to there all common
+    tokens are counted, and what comes after are that set's other tokens.
+    """
+    others = own.select("token", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "early", "place", "component")))
+    late = (F.col("place") >= F.col("early")) | (F.col("place_2") >= F.col("early_2"))
+    enough_left = sum(PARTS) * F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2")) >= PARTS[0] * (F.col("n") + F.col("n_2"))
+    # what lies outside a token's largest component meets everything else that has the token, once
+    outside = own.join(groups.select("token", "main"), "token").where("component != main")
+    met = outside.join(others, "token").where("component != component_2 AND (component_2 = main OR node < node_2)").where(~late | enough_left)
+    pairs = met.select(
+        F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"), (F.col("n") + F.col("n_2")).alias("both"),
+        F.greatest(F.col("n") - F.col("early"), F.col("n_2") - F.col("early_2")).alias("rest"), late.cast("int").alias("late"),
+    )
+    pairs = pairs.groupBy("a", "b").agg(F.first("both").alias("both"), F.first("rest").alias("rest"), F.sum("late").alias("late"), F.count(F.lit(1)).alias("shared"))
+    return pairs.where((F.col("late") > 0) | (sum(PARTS) * (F.col("shared") + F.col("rest")) >= PARTS[0] * F.col("both"))).select("a", "b")
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame, spare: int = 16) -> DataFrame:
     """``node, component`` for all sets that link with another one.
 
-    Leader rounds go on while comparing all that is left would make more than
-    ``spare`` pairs per index row and the last round still found links.
+    The first round's leaders are the sets that share most of their prefix.
+    More leader rounds follow while the last one helped and comparing all that
+    is left would make more than ``spare`` pairs per index row.
     """
     frequent = frequent_tokens(docs)
     index = saved(prefix_index(docs, frequent), "prefix_index")
     rows = index.count()
-    close = F.least("n", "m") * PARTS[1] >= F.greatest("n", "m") * PARTS[0]
-    links, labels, turn, progress = None, None, 0, True
+    central = index.groupBy("node").agg((-F.count(F.lit(1)) / F.first("n")).alias("rank"))
+    links = labels = before = None
+    turn = 0
     while True:
         own = index if labels is None else index.join(labels, "node", "left")
-        part = F.col("node") if labels is None else F.coalesce("component", "node")
-        own = own.select("token", "node", "n", part.alias("component"))
-        best = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("p"), "node", F.col("n").alias("m"), "component"))
-        teams = own.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"), best.alias("leader"))
+        own = own.withColumn("component", F.col("node") if labels is None else F.coalesce("component", "node"))
+        ranked = own.join(central, "node") if turn == 0 else own.withColumn("rank", F.xxhash64("node", F.lit(turn)))
+        best = F.min(F.struct("rank", F.col("node").alias("leader"), F.col("component").alias("leader_component")))
+        teams = ranked.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"), best.alias("best"))
         groups = teams.groupBy("token").agg(
-            F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"), F.min("leader").alias("leader"), F.count(F.lit(1)).alias("teams")
+            F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"), F.min("best").alias("leader"), F.count(F.lit(1)).alias("teams")
         )
-        groups = saved(groups.where("teams > 1").select("token", "size", "main", "leader"), "token_groups")
-        most = groups.agg(F.sum((F.col("size") - F.col("main.size")) * F.col("size"))).first()[0]
-        if not most:
+        groups = groups.where("teams > 1").select("token", "size", F.col("main.size").alias("most"), F.col("main.component").alias("main"), "leader")
+        groups = saved(groups, "token_groups")
+        left = groups.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0]
+        if not left:
             break
-        final = most <= spare * rows or not progress
-        if final:
-            # what lies outside a token's largest component meets everything else that has the token
-            others = own.toDF("token", "other", "m", "other_component")
-            outside = own.join(groups.select("token", "main"), "token").where(F.col("component") != F.col("main.component"))
-            pairs = outside.join(others, "token").where(F.col("component") != F.col("other_component"))
-        else:
-            leaders = groups.select("token", F.col("leader.node").alias("other"), F.col("leader.m").alias("m"), F.col("leader.component").alias("other_component"))
-            pairs = own.join(leaders, "token").where(F.col("component") != F.col("other_component"))
-        pairs = pairs.where(close).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        found = saved(_verified(pairs, sets, docs, frequent), "links")
-        progress = not found.isEmpty()
-        if progress:
+        final = turn > 0 and (left <= spare * rows or 10 * left > 9 * before)
+        found = saved(_verified(_all_pairs(own, groups) if final else _leader_pairs(own, groups), sets, docs, frequent), "links")
+        if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links)
         if final:
             break
-        turn += 1
+        turn, before = turn + 1, left
     return labels if labels is not None else index.select("node", F.col("node").alias("component")).limit(0)
 
 

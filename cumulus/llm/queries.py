@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.config import read_table
-from cumulus.llm import jaccard_join, licenses, line_dedup, mixing, packing, quality, sharding
+from cumulus.llm import jaccard_join, licenses, line_dedup, mixing, neighbours, packing, quality, sharding
 from cumulus.llm.frames import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -59,3 +59,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each document's shingle set and the group of near duplicates that it is in."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched in all of them."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
