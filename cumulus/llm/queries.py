@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.config import read_table
-from cumulus.llm import jaccard_join, licenses, line_dedup, mixing, neighbours, packing, quality, sharding
+from cumulus.llm import jaccard_join, language_model, licenses, line_dedup, mixing, neighbours, packing, private_data, quality, sharding
 from cumulus.llm.frames import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, searched in all of them."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the format spans, and all spans."""
+    found = private_data.find_private_data(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda span: span.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(F.array_join("base", ","), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, private_data.KINDS), digest, F.array_join("spans", ",").alias("spans"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learned from four fifths of them."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))
