@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.frames import saved
@@ -32,6 +32,8 @@ PARTS = (3, 4)
 ORDERS = [np.uint64(0), np.uint64(0x5851F42D4C957F2D), np.uint64(0x2545F4914F6CDD1D)]
 #: How many of the most frequent shingles the orders put last, and from how many documents on.
 FREQUENT, FREQUENT_FROM = 1 << 18, 16
+#: Most 64-bit document keys sent to every executor.
+SENT_ROWS = 2_000_000
 #: Shingles looked through at once for repeated ones.
 STRETCH = 1 << 21
 
@@ -150,8 +152,11 @@ def prefix_index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     yield rows
 
     rows = docs.select("text").mapInPandas(prefixes, "token long, node long, n long, early long, place long")
-    several = rows.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo != hi").select("token")
-    return rows.join(several, "token").distinct()
+    # only frequent tokens can have many sets: each of their rows is a part of its own, and all stay
+    late = F.col("place") >= F.col("early")
+    team = Window.partitionBy("token", F.when(late, F.xxhash64("node")))
+    rows = rows.withColumns({"lo": F.min("node").over(team), "hi": F.max("node").over(team)})
+    return rows.where(late | (F.col("lo") != F.col("hi"))).drop("lo", "hi").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -165,7 +170,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, frequent: np.n
 
     pairs = saved(pairs, "candidate_pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
+    wanted = saved(sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")).select("row"), "candidate_rows")
+    if wanted.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)  # else the texts are shuffled to meet them
     texts = docs.select(_row(), "text").join(wanted, "row").dropDuplicates(["row"]).select("text")
     tokens = saved(texts.mapInPandas(hashed, "node long, tokens binary"), "candidate_sets")
 
@@ -189,6 +196,7 @@ def _leader_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
 def _all_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
     """Every pair of sets of different components that can still link.
 
+    Their sizes must be near enough.
     The first token that two sets have in common leaves them enough tokens
     after it, or they do not link.  So a frequent token makes a pair only where
     that holds.  Pairs without such a token are bounded by the number of their
@@ -200,7 +208,8 @@ def _all_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
     enough_left = sum(PARTS) * F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2")) >= PARTS[0] * (F.col("n") + F.col("n_2"))
     # what lies outside a token's largest component meets everything else that has the token, once
     outside = own.join(groups.select("token", "main"), "token").where("component != main")
-    met = outside.join(others, "token").where("component != component_2 AND (component_2 = main OR node < node_2)").where(~late | enough_left)
+    met = outside.join(others, "token").where("component != component_2 AND (component_2 = main OR node < node_2)")
+    met = met.where(PARTS[1] * F.least("n", "n_2") >= PARTS[0] * F.greatest("n", "n_2")).where(~late | enough_left)
     pairs = met.select(
         F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"), (F.col("n") + F.col("n_2")).alias("both"),
         F.greatest(F.col("n") - F.col("early"), F.col("n_2") - F.col("early_2")).alias("rest"), late.cast("int").alias("late"),
