@@ -143,7 +143,7 @@ def robust_distances(stats: DataFrame, keep: float = 0.75, steps: int = 3, min_g
     Null is a language or source like others.
     """
     name = F.to_json(F.struct("lang", "source"))
-    rows = stats.withColumns({"_team": name, **_features()})
+    rows = saved(stats.withColumns({"_team": name, **_features()}), "text_statistics")
     large = rows.groupBy("_team").count().where(F.col("count") >= min_group).select("_team", F.col("_team").alias("team"))
     rows = saved(rows.join(large, "_team", "left").withColumn("team", F.coalesce("team", F.lit("rest"))).drop("_team"), "quality_features")
 
