@@ -1,15 +1,10 @@
-"""Session-level helpers shared by all jobs: table paths, shared storage, joins."""
+"""Session-level helpers shared by all jobs: table paths, shared storage, saved results."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a join side may have to be shipped to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet at ``<data_dir>/<name>.parquet``."""
@@ -42,24 +37,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven.
-
-    ``small`` is counted first (a cheap job on a side that is expected to be
-    small); above ``max_rows`` the join falls back to the planner's shuffle
-    join, so an unexpectedly large side never lands whole on every executor.
-    """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every core before CPU-heavy per-row work, when the input is too coarse.
 

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside quotes, so it separates two cells.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma inside quotes while a line is split; no text holds this non-character.
+_INNER_COMMA = "\uffff"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number: optional sign and digits.
@@ -26,7 +25,13 @@ def _col(c) -> Column:
 
 def split_cells(line) -> Column:
     """Raw cells of a CSV line (quotes still in place); an empty line is one empty cell."""
-    return F.split(_col(line), _SPLIT_OUTSIDE_QUOTES, -1)
+    text = _col(line)
+    # seen from the end, every second piece between quotes lies inside them
+    pieces = F.reverse(F.split(text, '"', -1))
+    masked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.translate(p, ",", _INNER_COMMA)).otherwise(p))
+    cells = F.split(F.array_join(F.reverse(masked), '"'), ",", -1)
+    quoted = F.transform(cells, lambda c: F.translate(c, _INNER_COMMA, ","))
+    return F.when(F.contains(text, F.lit('"')), quoted).otherwise(F.split(text, ",", -1))
 
 
 def unquote(cell) -> Column:

@@ -127,27 +127,22 @@ def first_last_bulletin(bulletins: DataFrame) -> DataFrame:
 
     Rows with NULL ``dimessi_guariti`` are skipped.  Among rows sharing the
     first or last day, the larger ``dimessi_guariti``, then ``tamponi``, wins
-    at both ends.  Both picks are ``max`` over packed decimal keys (the first
-    one with the day mirrored), so they run as hash aggregates.
+    at both ends.
     """
-    from cumulus.operators.weekly import _pack_close, _unpack_close
-
     counters = ["dimessi_guariti", "tamponi"]
     rows = with_day(bulletins).where(F.col("dimessi_guariti").isNotNull())
-    # Mirroring the day around a fixed day number turns "earliest" into "latest".
-    mirror = 100_000
-    mirrored = F.date_from_unix_date(mirror - F.unix_date("day"))
+    values = [F.col(c).cast("long") for c in counters]
+    # the largest negated day is the first one
     agg = rows.groupBy("stato").agg(
-        F.max(_pack_close(mirrored, counters)).alias("f"), F.max(_pack_close(F.col("day"), counters)).alias("l")
+        F.max(F.struct((-F.unix_date("day")).alias("d"), *[v.alias(f"v{i}") for i, v in enumerate(values)])).alias("f"),
+        F.max(F.struct(F.col("day").alias("d"), *[v.alias(f"v{i}") for i, v in enumerate(values)])).alias("l"),
     )
-    first = _unpack_close(F.col("f"), counters)
-    last = _unpack_close(F.col("l"), counters)
     return agg.select(
         "stato",
-        F.date_from_unix_date(mirror - F.unix_date(first[0])).alias("first_day"),
-        first[1].alias("first_recovered"),
-        first[2].alias("first_tests"),
-        last[0].alias("last_day"),
-        last[1].alias("last_recovered"),
-        last[2].alias("last_tests"),
+        F.date_from_unix_date(-F.col("f.d")).alias("first_day"),
+        F.col("f.v0").alias("first_recovered"),
+        F.col("f.v1").alias("first_tests"),
+        F.col("l.d").alias("last_day"),
+        F.col("l.v0").alias("last_recovered"),
+        F.col("l.v1").alias("last_tests"),
     )

@@ -207,45 +207,26 @@ def increment_anomalies(
     increments; the day is flagged when its increment exceeds ``m + sigmas*s``
     and is positive.
 
-    One ``aggregate`` pass per series carries the window's running sum and
-    sum of squares (adding the new day, dropping the day that leaves the
-    window), so each day costs O(1); only flagged days are collected.
+    The deviation is summed from the mean of each day's own window, so one huge
+    increase leaves no rounding error in later windows.
     """
     inc = with_increments(with_repaired(series))
-    flag_type = "array<struct<i:int,inc:double,m:double,s:double>>"
 
     def scan(v):
-        init = F.struct(
-            F.lit(0).alias("i"),
-            F.lit(0.0).alias("s1"),
-            F.lit(0.0).alias("s2"),
-            F.array().cast(flag_type).alias("out"),
-        )
+        def level(x, i):
+            start, days = F.greatest(i - lookback, F.lit(0)), F.least(i, F.lit(lookback))
+            window = F.slice(v, start + 1, days)
 
-        def step(a, x):
-            i = a["i"]
-            cnt = F.least(i, F.lit(lookback)).cast("double")
-            mean = F.try_divide(a["s1"], cnt)
-            var = F.try_divide(a["s2"] - F.try_divide(a["s1"] * a["s1"], cnt), cnt - 1)
-            sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-            hit = (cnt >= min_days) & (x > 0) & (x > mean + sigmas * sd)
-            leaving = F.when(i >= lookback, F.get(v, i - lookback)).otherwise(F.lit(0.0))
-            return F.struct(
-                (i + 1).alias("i"),
-                (a["s1"] + x - leaving).alias("s1"),
-                (a["s2"] + x * x - leaving * leaving).alias("s2"),
-                F.when(
-                    hit,
-                    F.concat(
-                        a["out"],
-                        F.array(F.struct(i.alias("i"), x.alias("inc"), mean.alias("m"), sd.alias("s"))),
-                    ),
-                )
-                .otherwise(a["out"])
-                .alias("out"),
-            )
+            def test(w):
+                return let(F.aggregate(w, F.lit(0.0), lambda total, y: total + y) / days, lambda mean: spread_of(w, mean))
+
+            def spread_of(w, mean):
+                squares = F.aggregate(w, F.lit(0.0), lambda total, y: total + (y - mean) * (y - mean))
+                return F.struct(i.alias("i"), x.alias("inc"), mean.alias("m"), F.sqrt(squares / (days - 1)).alias("s"))
+
+            return F.when((i >= min_days) & (x > 0), let(window, test))
 
-        return F.aggregate(v, init, step)["out"]
+        return F.filter(F.transform(v, level), lambda d: d.isNotNull() & (d["inc"] > d["m"] + sigmas * d["s"]))
 
     flagged = inc.select(*keys, "first_day", let(F.col("increments"), scan).alias("_hits"))
     return flagged.select(*keys, "first_day", F.explode("_hits").alias("_x")).select(

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.config import join_small
 from cumulus.functions.dates import week_start
 from cumulus.operators.series import KEYS, with_repaired, with_slope
 from cumulus.sources.wide import series_to_long
@@ -54,7 +53,7 @@ def join_lookup(chosen: DataFrame, lookup: DataFrame, country_col: str = "Countr
     ``n`` times yields ``n`` rows.
     """
     lk = lookup.select(F.col("country").alias("_lk_country"), "continent")
-    joined = join_small(chosen, lk, chosen[country_col] == lk["_lk_country"], "inner")
+    joined = chosen.join(lk, chosen[country_col] == lk["_lk_country"])
     return joined.drop("_lk_country")
 
 
@@ -62,10 +61,9 @@ def unmatched_lookup(chosen: DataFrame, lookup: DataFrame, country_col: str = "C
     """Rows whose country has no usable lookup row, with ``near_match`` for trim/case variants."""
     exact = lookup.select(F.col("country").alias("_c")).distinct()
     norm = lookup.select(F.lower(F.trim(F.col("country"))).alias("_n")).distinct()
-    missing = join_small(chosen, exact, chosen[country_col] == exact["_c"], "left_anti")
-    flagged = join_small(
-        missing, norm.withColumn("_hit", F.lit(True)), F.lower(F.trim(missing[country_col])) == norm["_n"], "left"
-    )
+    missing = chosen.join(exact, chosen[country_col] == exact["_c"], "left_anti")
+    near = norm.withColumn("_hit", F.lit(True))
+    flagged = missing.join(near, F.lower(F.trim(missing[country_col])) == near["_n"], "left")
     return flagged.withColumn("near_match", F.coalesce(F.col("_hit"), F.lit(False))).drop("_n", "_hit")
 
 

@@ -3,7 +3,7 @@
 The weekly-rates job keys every daily row by an anchored week, keeps the
 latest row of each week (its *close*) and the number of rows, pairs each
 close with the close of the week before, and divides the absolute change of
-each counter by the row count.  The closes are a hash aggregation
+each counter by the row count.  The closes are an aggregation
 on ``(keys, week)`` with partial aggregation, so the raw rows of an area that
 dominates are pre-aggregated in every task; only one row per area and week
 is shuffled and paired.
@@ -21,32 +21,9 @@ from cumulus.functions.dates import anchored_week_index, following_day, previous
 
 DEFAULT_ANCHOR = _dt.date(2020, 2, 24)
 
-# A close of up to two counters is packed into one DECIMAL(38,0) so that ``max``
-# picks it with a hash aggregate: the day (offset to stay positive) in the top
-# digits, then each counter (offset to stay positive) in a fifteen-digit slot.
-# Comparing packed values compares day, then counter 1, then counter 2.
-_SLOT = 10**15
-_COUNTER_OFFSET = 5 * 10**14
-_DAY_OFFSET = 1_000_000
-_MAX_PACKED = 2
-
-
-def _pack_close(day, counters: Sequence[str]):
-    key = (F.unix_date(day) + _DAY_OFFSET).cast("decimal(38,0)")
-    for c in counters:
-        key = key * _SLOT + (F.col(c).cast("long") + _COUNTER_OFFSET).cast("decimal(38,0)")
-    return key.cast("decimal(38,0)")
-
-
-def _unpack_close(packed, counters: Sequence[str]):
-    # The packed text is fixed-width: 7 day digits, then 15 digits per counter.
-    text = packed.cast("string")
-    day = F.date_from_unix_date(F.substring(text, 1, 7).cast("int") - _DAY_OFFSET)
-    cols = [day.alias("close_day")]
-    for k, c in enumerate(counters):
-        slot = F.substring(text, 8 + 15 * k, 15).cast("long") - _COUNTER_OFFSET
-        cols.append(slot.alias(c))
-    return cols
+def close_key(day, counters: Sequence[str]):
+    """A row as a value whose maximum is the latest row, ties to larger counters."""
+    return F.struct(day, *[F.col(c).cast("long").alias(c) for c in counters])
 
 
 def with_week(df: DataFrame, day_col: str = "day", anchor=DEFAULT_ANCHOR) -> DataFrame:
@@ -64,21 +41,13 @@ def weekly_close(
     """Per key and anchored week: the latest row's day and counters, and the row count.
 
     Rows tie on the day are decided by the larger first counter, then the
-    larger second, and so on.  Counters must be non-NULL whole numbers below
-    5 * 10^14 in absolute value.  Output: ``keys, week, close_day, <counters>, n_rows``.
+    larger second, and so on.  Counters are non-NULL whole numbers.  Output: ``keys, week, close_day, <counters>, n_rows``.
     """
     keyed = with_week(df, day_col, anchor)
-    if len(counters) > _MAX_PACKED:
-        agg = keyed.groupBy(*keys, "week").agg(
-            F.max(F.struct(F.col(day_col).alias("close_day"), *counters)).alias("_close"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
-        return agg.select(*keys, "week", "_close.*", "n_rows")
     agg = keyed.groupBy(*keys, "week").agg(
-        F.max(_pack_close(F.col(day_col), counters)).alias("_close"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.max(close_key(F.col(day_col).alias("close_day"), counters)).alias("_close"), F.count(F.lit(1)).alias("n_rows")
     )
-    return agg.select(*keys, "week", *_unpack_close(F.col("_close"), counters), "n_rows")
+    return agg.select(*keys, "week", "_close.*", "n_rows")
 
 
 def previous_week_close(

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import folder_tag, materialize, read_table, run_dir, shared_dir
+from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
@@ -153,9 +153,9 @@ def upsert_latest_bulletins(updates: DataFrame, table_dir: str) -> str:
 def latest_bulletins(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Latest bulletin per area and day, upserted into a table and read back.
 
-    Without ``table_dir`` the table starts empty in a fresh folder of this run.
+    Without ``table_dir`` each input folder has a lasting table of its own.
     """
-    table_dir = table_dir or run_dir(spark, "latest_bulletins")
+    table_dir = table_dir or f"{shared_dir(spark)}/tables/latest_bulletins/{folder_tag(data_dir)}"
     upsert_latest_bulletins(_bulletins(spark, data_dir), table_dir)
     return read_current(spark, table_dir)
 

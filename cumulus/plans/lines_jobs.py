@@ -12,11 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import materialize, read_table, shared_dir
+from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions import csvtext as C
 from cumulus.operators import weekly as W
 from cumulus.sinks.reports import write_per_key_csv
-from cumulus.sinks.tables import write_version
+from cumulus.sinks.tables import publish
 from cumulus.sources import bulletin_lines as BL
 
 ANCHOR = _dt.date(2020, 2, 24)
@@ -72,14 +72,14 @@ def weekly_rates_from_csv_by_position(
     rates = materialize(
         _rates_per_file(BL.scan_counters_by_position(_lines(spark, data_dir), date_pos, rec_pos, tests_pos))
     )
-    write_per_key_csv(rates, out_dir or f"{shared_dir(spark)}/reports/csv_rates_by_position", "file", ["week"])
+    write_per_key_csv(rates, out_dir or f"{shared_dir(spark)}/reports/csv_rates_by_position/{folder_tag(data_dir)}", "file", ["week"])
     return rates
 
 
 def weekly_rates_from_csv_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly rates per bulletin file with cells located from each header; writes one CSV per file."""
     rates = materialize(_rates_per_file(BL.scan_counters_by_header(_lines(spark, data_dir))))
-    write_per_key_csv(rates, out_dir or f"{shared_dir(spark)}/reports/csv_rates_by_header", "file", ["week"])
+    write_per_key_csv(rates, out_dir or f"{shared_dir(spark)}/reports/csv_rates_by_header/{folder_tag(data_dir)}", "file", ["week"])
     return rates
 
 
@@ -93,9 +93,9 @@ def ingest_bulletin_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     parsed = materialize(BL.parse_bulletin_lines(_lines(spark, data_dir)))
     good = parsed.where(F.col("reason").isNull()).drop("line", "reason")
     bad = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    base = out_dir or f"{shared_dir(spark)}/tables/bulletin_ingest"
-    write_version(good, f"{base}/bulletins")
-    write_version(bad, f"{base}/quarantine")
+    base = out_dir or f"{shared_dir(spark)}/tables/bulletin_ingest/{folder_tag(data_dir)}"
+    publish(good, f"{base}/bulletins")
+    publish(bad, f"{base}/quarantine")
     return good
 
 

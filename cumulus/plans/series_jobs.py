@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.config import materialize, read_table, shared_dir
+from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions.dates import wide_name_to_day
 from cumulus.operators import series as S
 from cumulus.operators import trends as T
@@ -168,8 +168,17 @@ def iterative_monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_series_for_review(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20200122
 ) -> DataFrame:
-    """A Bernoulli sample (each kept row independently) of the series with their repair counts."""
-    sampled = kept_series(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample (each kept row independently) of the series with their repair counts.
+
+    A hash of the seed, the row and, among equal rows, its number decides, so
+    the sample does not depend on how the table is laid out.
+    """
+    series = kept_series(spark, data_dir)
+    keyed = series.withColumn("_row", F.xxhash64(*series.columns))
+    drawn = F.filter(F.sequence(F.lit(1), F.col("count").cast("int")), lambda i: F.pmod(F.xxhash64(F.lit(seed), "_row", i), F.lit(10**9)) < int(fraction * 10**9))
+    chosen = keyed.groupBy("_row").count().select("_row", drawn.alias("_drawn")).where(F.size("_drawn") > 0)
+    rows = keyed.join(chosen, "_row").dropDuplicates(["_row"])
+    sampled = rows.withColumn("_drawn", F.explode("_drawn")).select(*series.columns)
     return S.repair_summary(sampled).select(*S.KEYS, "changed_days")
 
 
@@ -249,7 +258,7 @@ def group_trend_stats_by_position(
     stats = materialize(T.group_trend_stats(series, lookup, k))
     n_days = len(wide.columns) - first_value_pos
     weeks = mondays_between(first_day, first_day + _dt.timedelta(days=n_days - 1))
-    write_wide_report(stats, out_dir or f"{shared_dir(spark)}/reports/group_trend_stats_by_position", "continent", weeks)
+    write_wide_report(stats, out_dir or f"{shared_dir(spark)}/reports/group_trend_stats_by_position/{folder_tag(data_dir)}", "continent", weeks)
     return stats
 
 
@@ -260,14 +269,14 @@ def group_trend_stats_by_header(
     series = Wd.scan_wide_by_header(_wide(spark, data_dir))
     lookup = L.usable_lookup(L.scan_lookup_by_header(_groups(spark, data_dir)))
     stats = materialize(T.group_trend_stats(series, lookup, k))
-    write_wide_report(stats, out_dir or f"{shared_dir(spark)}/reports/group_trend_stats_by_header", "continent")
+    write_wide_report(stats, out_dir or f"{shared_dir(spark)}/reports/group_trend_stats_by_header/{folder_tag(data_dir)}", "continent")
     return stats
 
 
 def sink_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly group statistics pivoted to one line per continent, weeks taken from the data."""
     stats = materialize(group_trend_stats(spark, data_dir))
-    write_wide_report(stats, f"{shared_dir(spark)}/reports/wide_report", "continent")
+    write_wide_report(stats, f"{shared_dir(spark)}/reports/wide_report/{folder_tag(data_dir)}", "continent")
     return pivot_weekly_stats(stats, "continent")
 
 
@@ -275,7 +284,7 @@ def sink_wide_report_fixed(spark: SparkSession, data_dir: str, weeks: list[_dt.d
     """The same report under a fixed list of week labels (by default every week of 2020's series)."""
     stats = materialize(group_trend_stats(spark, data_dir))
     weeks = weeks or mondays_between(FIRST_DAY, _dt.date(2020, 12, 31))
-    write_wide_report(stats, f"{shared_dir(spark)}/reports/wide_report_fixed", "continent", weeks)
+    write_wide_report(stats, f"{shared_dir(spark)}/reports/wide_report_fixed/{folder_tag(data_dir)}", "continent", weeks)
     return pivot_weekly_stats(stats, "continent", weeks)
 
 

@@ -12,11 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.config import folder_tag, materialize, read_table, run_dir, shared_dir
+from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
-from cumulus.sinks.tables import read_current, write_version
+from cumulus.sinks.tables import publish, read_current, write_version
 from cumulus.sources import lookup as L
 
 FIRST_DAY = _dt.date(2020, 1, 22)
@@ -84,11 +84,11 @@ def merged_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return U.merge_updates(values, _feed(spark, data_dir), conflicts), conflicts
 
 
-def upsert_merged(merged: DataFrame, table_dir: str) -> str:
+def upsert_merged(merged: DataFrame, table_dir: str, conflicts: DataFrame | None = None) -> str:
     """Upsert merged rows into the long table at ``table_dir``, keyed by State, Country, day.
 
     Rows of the new merge replace the stored rows with the same key; stored
-    keys the merge does not touch stay.  Merging the same result again
+    keys the merge does not touch stay, except series listed in ``conflicts``.  Merging the same result again
     writes an equal table.
     """
     spark = merged.sparkSession
@@ -98,6 +98,8 @@ def upsert_merged(merged: DataFrame, table_dir: str) -> str:
     else:
         keys = [*KEYS, "day"]
         kept = current.join(merged, U.null_safe_on(current, merged, keys), "left_anti")
+        if conflicts is not None:
+            kept = kept.join(conflicts, U.null_safe_on(kept, conflicts, KEYS), "left_anti")
         out = kept.select(*merged.columns).unionByName(merged)
     return write_version(out, table_dir)
 
@@ -105,11 +107,11 @@ def upsert_merged(merged: DataFrame, table_dir: str) -> str:
 def merge_series_updates(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the wide series; publishes the table and the conflicting keys.
 
-    Without ``table_dir`` the table starts empty in a fresh folder of this run.
+    Without ``table_dir`` each input folder has a lasting table of its own.
     """
     merged, conflicts = merged_series(spark, data_dir)
-    base = table_dir or run_dir(spark, "merged_series")
-    upsert_merged(merged, f"{base}/series")
+    base = table_dir or f"{shared_dir(spark)}/tables/merged_series/{folder_tag(data_dir)}"
+    upsert_merged(merged, f"{base}/series", conflicts)
     write_version(conflicts, f"{base}/conflicting_keys")
     return read_current(spark, f"{base}/series")
 
@@ -133,8 +135,7 @@ def repaired_series_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     # task writes few country folders and no task holds a hot country alone.
     ranged = long.repartitionByRange("Country", "State")
     out = out_dir or f"{shared_dir(spark)}/tables/repaired_series/{folder_tag(data_dir)}"
-    write_version(ranged, out, partition_by=["Country"])
-    table = read_current(spark, out, schema=_TABLE_SCHEMA)
+    table = spark.read.schema(_TABLE_SCHEMA).parquet(publish(ranged, out, partition_by=["Country"]))
     return table.select("State", "Country", "day", "value", "repaired", "increment")
 
 

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.sinks.tables import write_version
+from cumulus.sinks.tables import publish
 
 # Order of the four weekly statistics in a wide report.
 STATISTICS = ["mean", "stdev", "max", "min"]
 
 
 def write_per_key_csv(df: DataFrame, out_dir: str, key: str, order: Sequence[str]) -> str:
-    """Write one CSV report per value of ``key`` as a new complete version of ``out_dir``.
+    """Write one CSV report per value of ``key`` as the whole content of ``out_dir``.
 
     Each report sits in its own ``_report=<key value>`` folder, holds every
     column (the key included) under a header line, and is sorted by
@@ -29,7 +29,7 @@ def write_per_key_csv(df: DataFrame, out_dir: str, key: str, order: Sequence[str
         .sortWithinPartitions("_report", *order)
         .select(*cols, "_report")
     )
-    return write_version(
+    return publish(
         staged, out_dir, fmt="csv", partition_by=["_report"], header="true", dateFormat="yyyy-MM-dd"
     )
 
@@ -55,9 +55,9 @@ def pivot_weekly_stats(stats: DataFrame, group_col: str, weeks: Sequence[_dt.dat
 
 
 def write_wide_report(stats: DataFrame, out_dir: str, group_col: str, weeks: Sequence[_dt.date] | None = None) -> str:
-    """Write the pivoted weekly statistics as one CSV (one line per group) in a new version."""
+    """Write the pivoted weekly statistics as one CSV (one line per group), replacing the earlier one."""
     wide = pivot_weekly_stats(stats, group_col, weeks)
-    return write_version(wide.coalesce(1), out_dir, fmt="csv", header="true")
+    return publish(wide.coalesce(1), out_dir, fmt="csv", header="true")
 
 
 def mondays_between(first_day: _dt.date, last_day: _dt.date) -> list[_dt.date]:

@@ -13,6 +13,7 @@ result as the next version; a rerun with the same input writes an equal table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,28 @@ def write_version(
     return path
 
 
+def publish(df: DataFrame, out_dir: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> str:
+    """Write ``df`` so that ``out_dir`` holds exactly this output, and return ``out_dir``.
+
+    The output is complete before it takes its place; a run that fails leaves
+    the earlier output as it was.  What was there moves to a folder of its own
+    beside ``out_dir``, named ``<name>.replaced-...``.
+    """
+    spark, out_dir = df.sparkSession, out_dir.rstrip("/")
+    turn = uuid.uuid4().hex
+    w = df.write.mode("errorifexists").format(fmt).options(**options)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(f"{out_dir}.new-{turn}")
+    fs, target, jvm = _fs(spark, out_dir)
+    path = jvm.org.apache.hadoop.fs.Path
+    if fs.exists(target) and not fs.rename(target, path(f"{out_dir}.replaced-{turn}")):
+        raise OSError(f"cannot move the earlier output in {out_dir}")
+    if not fs.rename(path(f"{out_dir}.new-{turn}"), target):
+        raise OSError(f"cannot move the new output to {out_dir}")
+    return out_dir
+
+
 def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None, **options) -> DataFrame | None:
     """The newest complete version as a DataFrame, or ``None`` when there is none."""
     path = current_version(spark, table_dir)

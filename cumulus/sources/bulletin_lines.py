@@ -3,8 +3,7 @@
 Files are parsed where their lines are read: a line is split into cells,
 tested and typed with column expressions.  Header-driven readers take each
 file's line 1, resolve column positions from it, and attach them to the
-file's lines with a join on ``file``; the per-file position table is
-broadcast only after its size has been checked.
+file's lines with a join on ``file``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.config import join_small, spread
+from cumulus.config import spread
 from cumulus.functions import csvtext as C
 from cumulus.functions.dates import REPORT_TIME_FORMAT, report_text_to_day
 from cumulus.operators.bulletins import BULLETIN_COLUMNS
@@ -67,8 +66,8 @@ def _typed_counters(df: DataFrame, date_pos, rec_pos, tests_pos) -> DataFrame:
     ).otherwise(day)
     tests_checked = F.when(
         data_line & ~C.is_decimal(tests_txt), F.raise_error(_where_line(f"unreadable tests cell {_label(tests_pos)}"))
-    ).otherwise(F.trim(tests_txt).try_cast("double").cast("long"))
-    recovered = F.trim(C.cell(cells, rec_pos)).try_cast("double").cast("long")
+    ).otherwise(_whole(tests_txt))
+    recovered = _whole(C.cell(cells, rec_pos))
     return df.where(data_line).select(
         "file",
         "line_no",
@@ -78,6 +77,11 @@ def _typed_counters(df: DataFrame, date_pos, rec_pos, tests_pos) -> DataFrame:
     )
 
 
+def _whole(text: Column) -> Column:
+    """A number's whole part; whole numbers keep all their digits."""
+    return F.coalesce(F.trim(text).try_cast("long"), F.trim(text).try_cast("double").cast("long"))
+
+
 def _label(pos) -> str:
     return str(pos) if isinstance(pos, int) else "by header"
 
@@ -109,7 +113,7 @@ def header_positions(lines: DataFrame, wanted: dict[str, str]) -> DataFrame:
 def scan_counters_by_header(lines: DataFrame) -> DataFrame:
     """Like :func:`scan_counters_by_position`, with positions read from each file's header."""
     pos = header_positions(lines, {"_date_pos": "data", "_rec_pos": "guariti", "_tests_pos": "tamponi"})
-    located = join_small(with_cells(lines), pos, "file")
+    located = with_cells(lines).join(pos, "file")
     return _typed_counters(located, F.col("_date_pos"), F.col("_rec_pos"), F.col("_tests_pos"))
 
 
@@ -119,7 +123,7 @@ def parse_bulletin_lines(lines: DataFrame, columns: Sequence[str] = BULLETIN_COL
     Positions of ``columns`` come from each file's header (exact names; extra
     columns are ignored; a missing one fails the job).  Output keeps
     ``file, line_no, line`` plus ``reason`` (NULL for a good line, else the
-    first of blank, header, short, bad_date, bad_number) and the typed
+    first of no_header, blank, header, short, bad_date, bad_number) and the typed
     bulletin columns.
     """
     headers = with_cells(lines.where(F.col("line_no") == 1)).select(
@@ -137,12 +141,13 @@ def parse_bulletin_lines(lines: DataFrame, columns: Sequence[str] = BULLETIN_COL
         ],
     )
     body = with_cells(lines.where(F.col("line_no") != 1))
-    located = join_small(body, headers, "file")
+    located = body.join(headers, "file", "left")
     cells = F.col("cells")
 
     def at(c):
         return C.cell(cells, F.col(f"_p_{c}"))
 
+    headless = F.col("_width").isNull()
     blank = F.trim("line") == ""
     is_header = F.col("line") == F.col("_header")
     short = F.size(cells) < F.col("_width")
@@ -154,7 +159,8 @@ def parse_bulletin_lines(lines: DataFrame, columns: Sequence[str] = BULLETIN_COL
         ok = (txt == "") | (C.is_whole(txt) & txt.try_cast("int").isNotNull())
         bad_number = bad_number | ~ok
     reason = (
-        F.when(blank, "blank")
+        F.when(headless, "no_header")
+        .when(blank, "blank")
         .when(is_header, "header")
         .when(short, "short")
         .when(bad_date, "bad_date")

@@ -24,10 +24,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cumulus-ckpt-", dir="/tmp"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cumulus-ckpt-", dir="/tmp"))
     yield session
 
 

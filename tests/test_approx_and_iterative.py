@@ -62,3 +62,15 @@ def test_iterated_repair_reaches_a_fixed_point(spark, sf001):
             assert list(r.again) == list(r.r)
         if all(float(x).is_integer() for x in r.r):
             assert r.passes <= 1
+
+
+def test_sample_does_not_depend_on_the_split_of_the_input(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    draw = lambda: sorted(map(repr, J.sample_series_for_review(spark, d, fraction=0.2).collect()))
+    first = draw()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert draw() == first and first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

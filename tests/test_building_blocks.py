@@ -1,11 +1,19 @@
-"""Building blocks: whole-table ranking, size-checked joins and input spreading."""
+"""Building blocks: ranking, CSV cells, closes, anomalies, published output and input spreading."""
 
 from __future__ import annotations
 
+import datetime as dt
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
-from cumulus.config import join_small, spread
+from cumulus.config import spread
+from cumulus.functions.csvtext import split_cells
 from cumulus.operators.ranking import global_rank, top_k_per_group
+from cumulus.operators.series import increment_anomalies
+from cumulus.operators.weekly import weekly_rates
+from cumulus.sinks.tables import publish
 
 
 def test_global_rank_numbers_every_row_across_partitions(spark):
@@ -27,12 +35,42 @@ def test_top_k_per_group_keeps_k_rows_per_group(spark):
     assert sorted((r.g, r.rank, r.v) for r in got) == [(0, 1, 999), (0, 2, 996), (1, 1, 997), (1, 2, 994), (2, 1, 998), (2, 2, 995)]
 
 
-def test_join_small_gives_the_same_rows_without_broadcast(spark):
-    big = spark.range(0, 200).select(F.col("id"), (F.col("id") % 5).alias("k"))
-    small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "k LONG, name STRING")
-    with_broadcast = sorted(map(tuple, join_small(big, small, "k").collect()))
-    without = sorted(map(tuple, join_small(big, small, "k", max_rows=0).collect()))
-    assert with_broadcast == without and len(without) == 40 + 80
+def test_split_cells_is_linear_and_keeps_quoted_commas(spark):
+    # Made-up CSV lines; the last one holds 100,000 doubled quotes.
+    lines = ['a,"b,c",d', '"x ""y"", z",,', "", "plain,line", 'k,"' + '""' * 100_000 + '",m']
+    cells = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_cells("line")).collect()]
+    assert cells[:4] == [["a", '"b,c"', "d"], ['"x ""y"", z"', "", ""], [""], ["plain", "line"]]
+    assert [len(c) for c in cells[4]] == [1, 200_002, 1]
+
+
+def test_weekly_rates_of_large_counters(spark):
+    start = 6 * 10**17
+    rows = [("a", dt.date(2020, 2, 24 + i), start + 7 * i, i) for i in range(3)] + [("a", dt.date(2020, 3, 2), start + 21, 3)]
+    rates = weekly_rates(spark.createDataFrame(rows, "k string, day date, x long, y long"), ["k"], ["x", "y"], ["rx", "ry"])
+    assert [(r.week, r.rx, r.ry) for r in rates.orderBy("week").collect()] == [(1, (start + 14) / 3, 2 / 3), (2, 7.0, 1.0)]
+
+
+def test_anomalies_after_a_huge_spike(spark):
+    # Made-up increases: steady noise, one spike of 5 billion, then the noise again.
+    increases = [5e9 if i == 40 else 10.0 + i % 7 for i in range(120)]
+    values = [sum(increases[: i + 1]) for i in range(120)]
+    series = spark.createDataFrame([("s", "c", dt.date(2020, 1, 1), values)], "State string, Country string, first_day date, series_values array<double>")
+    expected = []
+    for i in range(14, 120):
+        window = increases[max(0, i - 28) : i]
+        if increases[i] > statistics.mean(window) + 3 * statistics.stdev(window):
+            expected.append(dt.date(2020, 1, 1) + dt.timedelta(days=i))
+    assert [r.day for r in increment_anomalies(series).orderBy("day").collect()] == expected == [dt.date(2020, 2, 10)]
+
+
+def test_published_output_replaces_the_earlier_one(spark, tmp_path):
+    out = str(tmp_path / "report")
+    for n in (5, 3):
+        publish(spark.range(n), out, fmt="csv")
+        assert spark.read.csv(out).count() == n
+    with pytest.raises(Exception):
+        publish(spark.range(4).select(F.raise_error(F.lit("made up for the test")).alias("x")), out, fmt="csv")
+    assert spark.read.csv(out).count() == 3
 
 
 def test_spread_only_splits_coarse_inputs(spark):

@@ -8,7 +8,6 @@ import os
 from cumulus.plans import bulletin_jobs as BJ
 from cumulus.plans import lines_jobs as LJ
 from cumulus.plans import series_jobs as SJ
-from cumulus.sinks.tables import current_version
 
 
 def _local(path: str) -> str:
@@ -16,12 +15,14 @@ def _local(path: str) -> str:
 
 
 def test_weekly_rates_report_writes_one_ordered_csv_per_area(spark, sf001):
+    BJ.weekly_rates_report(spark, sf001)
     rows = BJ.weekly_rates_report(spark, sf001).collect()
     assert [(r.stato, r.week) for r in rows] == sorted((r.stato, r.week) for r in rows)
     from cumulus.config import folder_tag, shared_dir
 
     base = f"{shared_dir(spark)}/reports/weekly_rates/{folder_tag(sf001)}"
-    version = _local(current_version(spark, base))
+    version = _local(base)
+    assert spark.read.option("header", "true").csv(base).count() == len(rows)
     folders = sorted(glob.glob(f"{version}/_report=*"))
     assert len(folders) == len({r.stato for r in rows})
     for folder in folders:
@@ -37,7 +38,7 @@ def test_weekly_rates_report_writes_one_ordered_csv_per_area(spark, sf001):
 def test_fixed_label_report_has_four_columns_per_week(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
     stats = SJ.group_trend_stats_by_position(spark, sf001, out_dir=out).collect()
-    version = _local(current_version(spark, out))
+    version = out
     files = glob.glob(f"{version}/*.csv")
     assert len(files) == 1
     lines = open(files[0]).read().splitlines()
@@ -52,11 +53,11 @@ def test_fixed_label_report_has_four_columns_per_week(spark, sf001, tmp_path):
 def test_ingestion_accounts_for_every_line(spark, sf001, tmp_path):
     out = str(tmp_path / "ingest")
     good = LJ.ingest_bulletin_files(spark, sf001, out_dir=out).count()
-    quarantined = spark.read.parquet(current_version(spark, f"{out}/quarantine"))
+    quarantined = spark.read.parquet(f"{out}/quarantine")
     lines = spark.read.parquet(f"{sf001}/bulletin_lines.parquet")
     headers = lines.where("line_no = 1").count()
     assert good + quarantined.count() + headers == lines.count()
     assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {
         "blank", "header", "short", "bad_date", "bad_number"
     }
-    assert os.path.isdir(_local(current_version(spark, f"{out}/bulletins")))
+    assert os.path.isdir(f"{out}/bulletins")
