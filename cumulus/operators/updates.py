@@ -104,14 +104,13 @@ def late_deliveries_by_day(feed: DataFrame, keys: Sequence[str] = KEYS, late_hou
 def wide_kept_unique(wide: DataFrame, value_cols: Sequence[str], keys: Sequence[str] = KEYS):
     """Kept wide rows reduced to one row per key, and the keys with conflicting rows.
 
-    Identical rows count once (a ``distinct`` on the row); a key left with
-    more than one distinct row conflicts and is returned separately.
+    Identical rows count once: a key whose smallest and largest row are equal
+    has one distinct row; any other key conflicts and is returned separately.
     """
-    kept = wide.where(F.col(value_cols[0]).isNotNull()).distinct()
-    per_key = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    conflicts = per_key.where(F.col("_rows") > 1).select(*keys)
-    unique = kept.join(conflicts, null_safe_on(kept, conflicts, keys), "left_anti")
-    return unique, conflicts
+    row = F.struct(*[c for c in wide.columns if c not in keys])
+    ends = wide.where(F.col(value_cols[0]).isNotNull()).groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    return ends.where(same).select(*keys, "_lo.*").select(*wide.columns), ends.where(~same).select(*keys)
 
 
 def wide_long(unique: DataFrame, value_cols: Sequence[str], first_day, keys: Sequence[str] = KEYS) -> DataFrame:

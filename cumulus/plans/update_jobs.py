@@ -16,6 +16,7 @@ from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
+from cumulus.operators.series import with_slope
 from cumulus.sinks.tables import publish, read_current, write_version
 from cumulus.sources import lookup as L
 
@@ -163,7 +164,7 @@ def group_trend_stats_extended(spark: SparkSession, data_dir: str, k: int = 100)
     last_day = arrays.agg(F.max("_last")).first()[0]
     full = arrays.where((F.col("first_day") == F.lit(FIRST_DAY)) & (F.col("_last") == F.lit(last_day)))
     groups = L.usable_lookup(read_table(spark, data_dir, "country_groups"))
-    scored = T.scored_series(full.drop("repaired", "increments", "_last"))
+    scored = with_slope(full.drop("increments", "_last"))
     top = T.top_k_by_trend(scored, k)
     placed = T.join_lookup(top, groups)
     daily = T.with_daily_increment(T.group_daily_totals(placed, "continent"), "continent")
