@@ -21,6 +21,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_side(df: DataFrame, name: str, most: int = 100_000) -> DataFrame:
+    """A saved join side, sent to every executor if it has at most ``most`` rows, so that hot keys stay spread."""
+    side = saved(df, name)
+    return F.broadcast(side) if side.count() <= most else side
+
+
 def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A key of a document made from its id and text, never null.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.frames import saved
+from cumulus.llm.frames import saved, saved_side
 from cumulus.llm.wordhash import rolling, slices, word_hashes
 
 REPEAT_WINDOW = 8
@@ -150,31 +150,31 @@ def robust_distances(stats: DataFrame, keep: float = 0.75, steps: int = 3, min_g
     names = list(FEATURES)
     middle = rows.groupBy("team").agg(*(F.percentile_approx(c, 0.5).alias(c) for c in names))
     floors = F.array(*(F.lit(1 / FEATURES[a] ** 2 if a == b else 0.0) for a in names for b in names))
-    estimate = middle.select("team", F.array(*names).alias("centre"), floors.alias("inverse"))
+    estimate = saved_side(middle.select("team", F.array(*names).alias("centre"), floors.alias("inverse")), "quality_estimates")
     for _ in range(steps):
         near = rows.join(estimate, "team").withColumn("d", _distance())
         limit = near.groupBy("team").agg(F.percentile_approx("d", keep).alias("limit"))
-        chosen = near.join(limit, "team").where("d <= limit")
+        chosen = near.join(saved_side(limit, "quality_limits"), "team").where("d <= limit")
         moments = chosen.groupBy("team").agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*(F.sum(c) for c in names)).alias("sums"),
             F.array(*(F.sum(F.col(a) * F.col(b)) for a in names for b in names)).alias("products"),
         )
-        estimate = saved(_invert(moments), "quality_estimates")
+        estimate = saved_side(_invert(moments), "quality_estimates")
     near = rows.join(estimate, "team").withColumn("d", _distance())
     # the nearest rows alone understate the spread: scale so that the middle distance is as expected
     scale = near.groupBy("team").agg((F.greatest(F.percentile_approx("d", 0.5) / _chi2(0.0), F.lit(1.0))).alias("scale"))
-    return near.join(scale, "team").withColumn("distance", F.col("d") / F.col("scale")).drop("team", "centre", "inverse", "d", "scale", *names)
+    return near.join(saved_side(scale, "quality_scales"), "team").withColumn("distance", F.col("d") / F.col("scale")).drop("team", "centre", "inverse", "d", "scale", *names)
 
 
-def judge_quality(docs: DataFrame, deviate: float = 12.0) -> DataFrame:
+def judge_quality(docs: DataFrame, deviate: float = 5.75) -> DataFrame:
     """Decide for every document whether it is kept.
 
     Returns ``doc_id, lang, source, row``, the counts, ``distance``,
     ``base_failed`` and ``kept``.  Texts of fewer than 20 words, or with more
     than 30 % of their words in repeated eight-word windows, fail at once; of the others those go
     whose distance is beyond the chi-square value at normal deviate
-    ``deviate``.  Null texts count as empty and fail.  An empty table gives an
+    ``deviate``, which ordinary texts do not come near.  Null texts count as empty and fail.  An empty table gives an
     empty one; repeated rows are judged alike.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
