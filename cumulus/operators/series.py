@@ -297,3 +297,38 @@ def long_to_series(long: DataFrame, keys: Sequence[str], day_col: str, value_col
         F.array_sort(F.collect_list(F.struct(F.col(day_col).alias("d"), F.col(value_col).alias("v")))).alias("_s"),
     )
     return grouped.select(*keys, "first_day", F.transform("_s", lambda s: s["v"]).alias("series_values"))
+
+
+def silent_gaps(series: DataFrame, min_days: int = 7, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Days on which a series repeats its previous value for ``min_days`` or more days in a row.
+
+    A NULL day takes the previous day's value.  A series that has always been 0
+    has not begun, so its days do not count.  Output: ``keys, day, value,
+    gap_start, gap_days``, a row per day of each gap.
+    """
+    run_type = "array<struct<start:int,days:int,value:double>>"
+    start = F.struct(
+        F.lit(0).alias("i"), F.lit(None).cast("double").alias("last"), F.lit(False).alias("begun"), F.lit(0).alias("days"), F.array().cast(run_type).alias("runs")
+    )
+
+    def closed(a):
+        run = F.struct((a["i"] - a["days"]).alias("start"), a["days"].alias("days"), a["last"].alias("value"))
+        return F.when(a["days"] >= min_days, F.concat(a["runs"], F.array(run))).otherwise(a["runs"])
+
+    def step(a, x):
+        value = F.coalesce(x, a["last"])
+        silent = a["begun"] & (value == a["last"])
+        return F.struct(
+            (a["i"] + 1).alias("i"),
+            value.alias("last"),
+            (a["begun"] | (value != 0)).alias("begun"),
+            F.when(silent, a["days"] + 1).otherwise(0).alias("days"),
+            F.when(silent, a["runs"]).otherwise(closed(a)).alias("runs"),
+        )
+
+    runs = series.select(*keys, "first_day", F.explode(F.aggregate("series_values", start, step, closed)).alias("_g"))
+    days = runs.select("*", F.explode(F.sequence(F.lit(0), F.col("_g.days") - 1)).alias("_d"))
+    gap_start = F.date_add("first_day", F.col("_g.start"))
+    return days.select(
+        *keys, F.date_add(gap_start, F.col("_d")).alias("day"), F.col("_g.value").alias("value"), gap_start.alias("gap_start"), F.col("_g.days").alias("gap_days")
+    )

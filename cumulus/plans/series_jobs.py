@@ -182,6 +182,16 @@ def sample_series_for_review(
     return S.repair_summary(sampled).select(*S.KEYS, "changed_days")
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a series has repeated its value for a week or longer, as if it had stopped reporting."""
+    wide = _wide(spark, data_dir)
+    values = wide.columns[4:]
+    series = wide.where(F.col(values[0]).isNotNull()).select(
+        *S.KEYS, F.lit(FIRST_DAY).alias("first_day"), F.array(*[F.col(c).cast("double") for c in values]).alias("series_values")
+    )
+    return S.silent_gaps(series)
+
+
 def duplicate_series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys ``(State, Country)`` on more than one row, telling exact repeats from conflicts."""
     wide = _wide(spark, data_dir)

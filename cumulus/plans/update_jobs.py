@@ -148,6 +148,15 @@ def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def continent_weekly_rates_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean daily increase per continent over the merged history of all series."""
+    long = U.repaired_long_table(repaired_arrays(spark, data_dir))
+    placed = T.join_lookup(long, L.usable_lookup(read_table(spark, data_dir, "country_groups")))
+    daily = placed.groupBy("continent", "day").agg(F.sum("increment").alias("increase"))
+    weekly = daily.groupBy("continent", week_start("day").alias("week_start"))
+    return weekly.agg(F.count(F.lit(1)).cast("int").alias("days"), (F.sum("increase") / F.count(F.lit(1))).alias("mean_increase"))
+
+
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days where the feed's current value differs from the wide table's, and by how much."""
     values, _ = _merge_inputs(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cumulus.config import spread
 from cumulus.functions.csvtext import split_cells
 from cumulus.operators.ranking import global_rank, top_k_per_group
-from cumulus.operators.series import increment_anomalies
+from cumulus.operators.series import increment_anomalies, silent_gaps
 from cumulus.operators.weekly import weekly_rates
 from cumulus.sinks.tables import publish
 
@@ -93,3 +93,14 @@ def test_versioned_table_reads_newest_complete_version(spark, tmp_path):
     (tmp_path / "t" / "v00000003").mkdir()
     assert current_version(spark, table).endswith(second.rsplit("/", 1)[1])
     assert read_current(spark, table).count() == 5
+
+
+def test_silent_gaps_need_a_whole_week_after_the_start(spark):
+    # Made-up series: zeros before the start, a gap of 7 silent days with a missing day, one of 6, one to the end.
+    values = [0.0] * 9 + [5.0] * 4 + [None] + [5.0] * 3 + [6.0] * 7 + [7.0] * 9
+    series = spark.createDataFrame([("s", "c", dt.date(2020, 1, 1), values)], "State string, Country string, first_day date, series_values array<double>")
+    rows = silent_gaps(series).orderBy("day").collect()
+    assert [(r.day.toordinal() - dt.date(2020, 1, 1).toordinal(), r.value, r.gap_days) for r in rows] == (
+        [(i, 5.0, 7) for i in range(10, 17)] + [(i, 7.0, 8) for i in range(25, 33)]
+    )
+    assert {r.gap_start for r in rows} == {dt.date(2020, 1, 11), dt.date(2020, 1, 26)}

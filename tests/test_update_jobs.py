@@ -65,3 +65,19 @@ def test_delays_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert_same(J.restatement_diff(spark, sf001), J.RESTATEMENT_DIFF_SQL, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_continent_weekly_rates_add_up_to_the_last_values(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rates = J.continent_weekly_rates_from_updates(spark, d).collect()
+    totals = {}
+    for r in rates:
+        assert r.week_start.weekday() == 0 and 1 <= r.days <= 7
+        totals[r.continent] = totals.get(r.continent, 0) + r.mean_increase * r.days
+    groups = [r for r in spark.read.parquet(f"{d}/country_groups.parquet").collect() if r.continent]
+    expected = {}
+    for series in J.repaired_arrays(spark, d).select("Country", "repaired").collect():
+        for g in groups:
+            if g.country == series.Country:
+                expected[g.continent] = expected.get(g.continent, 0) + series.repaired[-1]
+    assert totals == pytest.approx(expected)
