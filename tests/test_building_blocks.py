@@ -13,7 +13,9 @@ from cumulus.functions.csvtext import split_cells
 from cumulus.operators.ranking import global_rank, top_k_per_group
 from cumulus.operators.series import increment_anomalies, silent_gaps
 from cumulus.operators.weekly import weekly_rates
-from cumulus.sinks.tables import publish
+from cumulus.plans.update_jobs import upsert_merged
+from cumulus.sinks.tables import publish, read_current
+from cumulus.sources.bulletin_lines import parse_bulletin_lines
 
 
 def test_global_rank_numbers_every_row_across_partitions(spark):
@@ -83,7 +85,7 @@ def test_spread_only_splits_coarse_inputs(spark):
 
 
 def test_versioned_table_reads_newest_complete_version(spark, tmp_path):
-    from cumulus.sinks.tables import current_version, read_current, write_version
+    from cumulus.sinks.tables import current_version, write_version
 
     table = str(tmp_path / "t")
     assert read_current(spark, table) is None
@@ -104,3 +106,19 @@ def test_silent_gaps_need_a_whole_week_after_the_start(spark):
         [(i, 5.0, 7) for i in range(10, 17)] + [(i, 7.0, 8) for i in range(25, 33)]
     )
     assert {r.gap_start for r in rows} == {dt.date(2020, 1, 11), dt.date(2020, 1, 26)}
+
+
+def test_lines_of_a_file_without_a_header_are_set_aside(spark):
+    # Made-up lines of a file whose first line never arrived.
+    lines = spark.createDataFrame([("f.csv", 2, "2020-03-01T17:00:00,A"), ("f.csv", 3, "")], "file string, line_no int, line string")
+    assert [(r.line_no, r.reason) for r in parse_bulletin_lines(lines).orderBy("line_no").collect()] == [(2, "no_header"), (3, "no_header")]
+
+
+def test_a_key_that_becomes_conflicting_leaves_the_stored_table(spark, tmp_path):
+    day = dt.date(2021, 1, 1)
+    schema = "State string, Country string, day date, value double, source string"
+    table = str(tmp_path / "series")
+    upsert_merged(spark.createDataFrame([("a", "x", day, 1.0, "wide"), (None, "y", day, 2.0, "wide")], schema), table)
+    conflicts = spark.createDataFrame([(None, "y")], "State string, Country string")
+    upsert_merged(spark.createDataFrame([("b", "x", day, 3.0, "wide")], schema), table, conflicts)
+    assert sorted(r.value for r in read_current(spark, table).collect()) == [1.0, 3.0]
