@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.frames import saved
-from cumulus.llm.wordhash import rolling, slices, word_hashes
+from cumulus.llm.wordhash import rolling, slices, tally, word_hashes
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Patterns whose occurrences are counted, at most: those with the most different values.
-PATTERNS = 1 << 18
+#: Bits of the table that tells word pairs which may be patterns from the rest.
+PLACES = 1 << 25
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -125,24 +125,37 @@ def _spans(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(find, f"doc_id {spark_id}, row long, spans array<string>, seen {seen}")
 
 
-def _occurrences(docs: DataFrame, patterns: np.ndarray) -> DataFrame:
-    """How often each pattern comes before any word at all: ``pattern, total``."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(patterns.astype(np.uint64)))  # at most PATTERNS values
+def _taken(patterns: DataFrame) -> np.ndarray:
+    """A table of ``PLACES`` bits, in bytes, with the bit of every pattern set."""
+    place = F.pmod("pattern", F.lit(PLACES)) + 1
+    parts = patterns.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    taken = np.zeros(PLACES // 8, np.uint8)
+    for part, bits in parts.collect():  # as many bytes as the table has, whatever the number of patterns
+        taken[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return taken
+
+
+def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each pattern comes before any word at all: ``pattern, total``.
+
+    Word pairs that share a pattern's bit are counted too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_taken(patterns))
+
+    def pairs_before_words(texts: list[bytes]) -> np.ndarray:
+        words, counts = word_hashes(texts)
+        pairs = rolling(words, 2)
+        last = np.cumsum(counts) - 1  # pairs that end a text or cross into the next one have no word after them
+        whole = np.ones(len(pairs), bool)
+        whole[last[(last >= 0) & (last < len(pairs))]] = False
+        whole[last[(last >= 1) & (last <= len(pairs))] - 1] = False
+        pairs = pairs[whole]
+        place = pairs & np.uint64(PLACES - 1)
+        return pairs[(shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, totals = shared.value, np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words, counts = word_hashes(part)
-                pairs = rolling(words, 2)
-                last = np.cumsum(counts) - 1  # pairs that end a text or cross into the next one have no word after them
-                whole = np.ones(len(pairs), bool)
-                whole[last[(last >= 0) & (last < len(pairs))]] = False
-                whole[last[(last >= 1) & (last <= len(pairs))] - 1] = False
-                pairs = pairs[whole]
-                place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                totals += np.bincount(place[known[place] == pairs], minlength=len(known))
-        yield pd.DataFrame({"pattern": known[totals > 0].astype(np.int64), "total": totals[totals > 0]})
+        for pairs, totals in tally(pairs_before_words(part) for batch in batches for part in slices(batch["text"])):
+            yield pd.DataFrame({"pattern": pairs.astype(np.int64), "total": totals})
 
     return docs.select("text").mapInPandas(count, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
 
@@ -180,9 +193,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     rows = saved(_spans(docs), "private_spans")
     seen = rows.select("row", F.explode("seen").alias("s")).select("row", "s.*")
     edges = seen.groupBy("pattern", "value", "kind").agg(F.count(F.lit(1)).alias("n"))
-    several = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values")).where("values >= 3")
-    patterns = several.orderBy(F.desc("values"), "pattern").limit(PATTERNS).select("pattern").toPandas()["pattern"].to_numpy(np.int64)
-    if not len(patterns):
+    patterns = saved(edges.groupBy("pattern").agg(F.count_distinct("value").alias("values")).where("values >= 3"), "patterns")
+    if patterns.isEmpty():
         return rows.select("doc_id", F.col("spans").alias("base"), "spans")
     good = good_patterns(edges, _occurrences(docs, patterns))
     names = F.array(*map(F.lit, KINDS))

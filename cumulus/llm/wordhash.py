@@ -121,3 +121,16 @@ def shingle_sets(texts: list[bytes], width: int = 5) -> Iterator[np.ndarray]:
         else:
             yield np.empty(0, np.uint64)
         at += n
+
+
+def tally(parts: Iterable[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes and how often each occurs, given out whenever more than ``most`` are held and at the end."""
+    held, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for part in parts:
+        new, n = np.unique(part, return_counts=True)
+        held, place = np.unique(np.concatenate([held, new]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, n]), minlength=len(held)).astype(np.int64)
+        if len(held) > most:
+            yield held, counts
+            held, counts = held[:0], counts[:0]
+    yield held, counts
