@@ -8,9 +8,14 @@ the whole output.  The same seed and rows always give the same copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.frames import saved, saved_side
+
+#: Largest mean of one draw.  A higher rate is the sum of several draws, so that no source needs a long table.
+MOST_MEAN = 16.0
+
 
 def source_rates(docs: DataFrame, exponent: float = 0.5, weights: dict[str, float] | None = None) -> DataFrame:
     """Characters and mean repetition rate of each source: ``source, chars, rate``.
@@ -29,22 +34,23 @@ def source_rates(docs: DataFrame, exponent: float = 0.5, weights: dict[str, floa
         for source, weight in weights.items():
             share = F.when(F.col("source") == source, float(weight)).otherwise(share)
         share = F.when(F.col("chars") > 0, share).otherwise(0.0)
-    sizes = sizes.withColumn("share", share)
-    total = sizes.agg(F.sum("chars").alias("all_chars"), F.sum("share").alias("all_shares"))
-    rate = F.when(F.col("share") > 0, F.col("all_chars") * F.col("share") / F.col("all_shares") / F.col("chars"))
-    return sizes.crossJoin(F.broadcast(total)).select("source", "chars", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+    sizes = saved(sizes.withColumn("share", share), "source_sizes")
+    all_chars, all_shares = sizes.agg(F.sum("chars"), F.sum("share")).first()
+    scale = all_chars / all_shares if all_shares else 0.0
+    return sizes.select("source", "chars", F.when(F.col("share") > 0, scale * F.col("share") / F.col("chars")).otherwise(0.0).alias("rate"))
 
 
-def _cumulative() -> F.Column:
-    """Poisson probabilities of at most 0, 1, 2, ... for ``rate``, up to a negligible tail."""
-    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("int")
-    start = F.struct((-F.col("rate")).alias("log"), F.array(F.exp(-F.col("rate"))).alias("upto"))
+def _cumulative(mean: Column) -> Column:
+    """Poisson probabilities of at most 0, 1, 2, ... for ``mean``, up to a negligible tail."""
+    last = F.ceil(mean + 12 * F.sqrt(mean) + 30).cast("int")
+    first = F.exp(-mean)
+    start = F.struct(first.alias("chance"), F.array(first).alias("upto"))
 
     def step(state, k):
-        log = state["log"] + F.log("rate") - F.log(k.cast("double"))
-        return F.struct(log.alias("log"), F.concat(state["upto"], F.array(F.element_at(state["upto"], -1) + F.exp(log))).alias("upto"))
+        chance = state["chance"] * mean / k
+        return F.struct(chance.alias("chance"), F.concat(state["upto"], F.array(F.element_at(state["upto"], -1) + chance)).alias("upto"))
 
-    return F.when(F.col("rate") > 0, F.aggregate(F.sequence(F.lit(1), last), start, step)["upto"])
+    return F.aggregate(F.sequence(F.lit(1), last), start, step)["upto"]
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, exponent: float = 0.5, weights: dict[str, float] | None = None) -> DataFrame:
@@ -57,17 +63,21 @@ def mix_sources(docs: DataFrame, seed: int = 0, exponent: float = 0.5, weights:
     empty one.
     """
     docs = docs.drop("rate", "copy")
-    rates = source_rates(docs, exponent, weights).select(F.col("source").alias("_source"), "rate", _cumulative().alias("_upto"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter("_upto", lambda upto: upto < F.col("_uniform")))
+    draws = F.ceil(F.col("rate") / MOST_MEAN).cast("int")
+    rates = source_rates(docs, exponent, weights).where("rate > 0").withColumn("_draws", draws)
+    rates = rates.select(F.col("source").alias("_source"), "rate", "_draws", _cumulative(F.col("rate") / F.col("_draws")).alias("_upto"))
+
+    def drawn(draw: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row", draw), 11) + 0.5) / float(1 << 53)
+        return F.size(F.filter("_upto", lambda upto: upto < uniform))
+
     dealt = (
-        docs.withColumn("_uniform", uniform)
-        .join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .where("rate > 0")
-        .withColumn("_copies", copies)
+        docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+        .join(saved_side(rates, "source_rates"), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_copies", F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + drawn(draw)))
         .where("_copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "_uniform", "doc_id", "copy"))
+        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "_row", "copy"))
     )
     shuffled = dealt.repartition(F.col("_place")).sortWithinPartitions("_place")
     return shuffled.select(*docs.columns, "rate", "copy")

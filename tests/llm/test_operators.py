@@ -164,6 +164,16 @@ def test_mixing_reaches_the_target_shares(spark):
     assert mixed.count() == mixing.mix_sources(docs.repartition(7), weights={"small": 1.0, "large": 1.0}).count()
 
 
+def test_mixing_repeats_a_small_source_many_times(spark):
+    docs = spark.range(4_040).selectExpr("id AS doc_id", "repeat('x', 50) AS text", "if(id < 40, 'small', 'large') AS source")
+    mixed = mixing.mix_sources(docs, weights={"small": 1.0, "large": 1.0}).where("source = 'small'")
+    copies = [r["count"] for r in mixed.groupBy("doc_id").count().collect()]
+    rate = mixed.first().rate
+    assert rate == pytest.approx(50.5) and len(copies) == 40
+    assert np.mean(copies) == pytest.approx(rate, abs=5) and np.std(copies) == pytest.approx(rate**0.5, rel=0.5)
+    assert mixed.select("doc_id", "copy").distinct().count() == sum(copies)
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     # a third of the rows are one group
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id) AS group", "id % 100 + 1 AS size")
