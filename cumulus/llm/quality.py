@@ -145,7 +145,7 @@ def robust_distances(stats: DataFrame, keep: float = 0.75, steps: int = 3, min_g
     name = F.to_json(F.struct("lang", "source"))
     rows = saved(stats.withColumns({"_team": name, **_features()}), "text_statistics")
     large = rows.groupBy("_team").count().where(F.col("count") >= min_group).select("_team", F.col("_team").alias("team"))
-    rows = saved(rows.join(large, "_team", "left").withColumn("team", F.coalesce("team", F.lit("rest"))).drop("_team"), "quality_features")
+    rows = saved(rows.join(saved_side(large, "quality_teams"), "_team", "left").withColumn("team", F.coalesce("team", F.lit("rest"))).drop("_team"), "quality_features")
 
     names = list(FEATURES)
     middle = rows.groupBy("team").agg(*(F.percentile_approx(c, 0.5).alias(c) for c in names))
