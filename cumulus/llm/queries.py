@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.config import read_table
-from cumulus.llm import jaccard_join, language_model, licenses, line_dedup, mixing, neighbours, packing, private_data, quality, sharding
+from cumulus.llm import filter_audit, jaccard_join, language_model, lexical_search, licenses, line_dedup, mixing, neighbours, packing, private_data, quality, sharding
 from cumulus.llm.frames import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -78,3 +78,13 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model learned from four fifths of them."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order that they can be applied in."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
