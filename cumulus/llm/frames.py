@@ -54,3 +54,15 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: s
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return dealt.join(starts, keys).withColumn(name, F.col("_start") + place - 1).drop("_bucket", "_start")
+
+
+def join_counted(rows: DataFrame, side: DataFrame, keys: Sequence[str], count: str, most: int = 10_000) -> DataFrame:
+    """Inner join to ``side``, which has each key once and in ``count`` how many of ``rows`` have it.
+
+    Keys with more than one in ``most`` of all rows number less than ``most``;
+    they are sent to every executor, so their rows stay where they are.  The
+    others are joined by a shuffle.  Both sides are read twice.
+    """
+    many = max(rows.count() // most, 1000)
+    hot = F.broadcast(side.where(F.col(count) > many))
+    return rows.join(hot, list(keys)).unionByName(rows.join(hot, list(keys), "left_anti").join(side.where(F.col(count) <= many), list(keys)))

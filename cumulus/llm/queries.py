@@ -8,7 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.config import read_table
-from cumulus.llm import filter_audit, jaccard_join, language_model, lexical_search, licenses, line_dedup, mixing, neighbours, packing, private_data, quality, sharding
+from cumulus.llm import (
+    filter_audit,
+    jaccard_join,
+    language_model,
+    lexical_search,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    private_data,
+    quality,
+    repeated_bytes,
+    sharding,
+)
 from cumulus.llm.frames import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -88,3 +102,9 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove per language, in every order that they can be applied in."""
     return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the bytes of long strings that occur elsewhere, as a digest."""
+    cut = repeated_bytes.drop_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
