@@ -58,6 +58,12 @@ def is_whole(text) -> Column:
     return F.coalesce(F.trim(_col(text)).rlike(WHOLE_PATTERN), F.lit(False))
 
 
+def whole_part(text) -> Column:
+    """A number's whole part; whole numbers keep all their digits."""
+    t = F.trim(_col(text))
+    return F.coalesce(t.try_cast("long"), t.try_cast("double").cast("long"))
+
+
 def last_position(cells, test) -> Column:
     """0-based position of the last cell for which ``test(cell)`` holds, NULL if none."""
     return F.array_max(F.transform(_col(cells), lambda c, i: F.when(test(unquote(c)), i)))

@@ -77,6 +77,20 @@ def week_start(day) -> Column:
     return F.trunc(_col(day), "week")
 
 
+def period_start(day, days: int = 7, first_day=None) -> Column:
+    """First day of the reporting period of ``days`` days that contains ``day``.
+
+    Periods are counted from the Monday after the Sunday on or before
+    ``first_day``, the first day of the history, which may cut the first period
+    short.  Periods of seven days are the Monday-to-Sunday weeks.
+    """
+    if days == 7:
+        return week_start(day)
+    origin = following_day(previous_sunday(_date_lit(first_day)))
+    number = F.floor(F.datediff(_col(day), origin) / days).cast("int")
+    return F.date_add(origin, number * days)
+
+
 def wide_name_to_day(name) -> Column:
     """Date written in a ``d_M_d_yy`` column name, NULL if it is not a real date.
 

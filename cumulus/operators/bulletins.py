@@ -42,7 +42,7 @@ def with_day(df: DataFrame, ts_col: str = "data", day_col: str = "day") -> DataF
     return df.withColumn(day_col, timestamp_to_day(ts_col))
 
 
-def latest_bulletins(bulletins: DataFrame) -> DataFrame:
+def latest_bulletins(bulletins: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One bulletin per area and report day: the most recently published one.
 
     Ties on ``published_at`` go to the larger ``tamponi``, then the larger
@@ -51,7 +51,8 @@ def latest_bulletins(bulletins: DataFrame) -> DataFrame:
     independent of row order and of how often a row was delivered, and
     rerunning it on its own output is a no-op.  ``row_number() = 1`` over the
     (area, day) window lets Spark pre-limit each task's rows before the
-    shuffle; a window partition holds one area's bulletins of one day.
+    shuffle; a window partition holds one area's bulletins of one day.  Columns
+    ``within`` keep several selections apart and come first in the result.
     """
     rest = [c for c in BULLETIN_COLUMNS if c not in ("data", "stato", "tamponi", "dimessi_guariti")]
     order = [
@@ -61,9 +62,10 @@ def latest_bulletins(bulletins: DataFrame) -> DataFrame:
         F.col("data").desc(),
         *[F.col(c).desc_nulls_last() for c in rest],
     ]
-    w = Window.partitionBy("stato", "day").orderBy(*order)
+    w = Window.partitionBy(*within, "stato", "day").orderBy(*order)
     picked = with_day(bulletins).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return picked.select(
+        *within,
         "stato",
         "day",
         *[c for c in BULLETIN_COLUMNS if c != "stato"],
@@ -122,6 +124,27 @@ def counter_falls(latest: DataFrame, counters: Sequence[str] = CUMULATIVE_COUNTE
     return prev.where(F.col("value") < F.col("previous_value"))
 
 
+def national_totals(latest: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """``day`` and the sum of every cumulative counter over all areas, for each day of the calendar.
+
+    An area keeps its latest value while it reports none.  So the total moves
+    by each area's change since its previous value: the changes are summed per
+    day and then over time, and no grid of areas and days is built.
+    """
+    earlier = Window.partitionBy("stato").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def change(counter: str):
+        value = F.col(counter).cast("long")
+        before = F.coalesce(F.last(value, ignorenulls=True).over(earlier), F.lit(0))
+        return F.coalesce(value - before, F.lit(0)).alias(counter)
+
+    changes = latest.select("day", *map(change, counters)).groupBy("day").agg(*[F.sum(c).alias(c) for c in counters])
+    span = latest.agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
+    days = span.where("_a IS NOT NULL").select(F.explode(F.sequence("_a", "_b")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return days.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in counters])
+
+
 def first_last_bulletin(bulletins: DataFrame) -> DataFrame:
     """Per area, its first and last bulletin by report day.
 

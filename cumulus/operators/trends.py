@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions.dates import week_start
+from cumulus.functions.dates import period_start
 from cumulus.operators.series import KEYS, with_repaired, with_slope
 from cumulus.sources.wide import series_to_long
 
@@ -93,8 +93,14 @@ def with_daily_increment(totals: DataFrame, group_col: str, total_col: str = "to
     return totals.withColumn("increment", F.col(total_col) - F.coalesce(F.lag(total_col).over(w), F.lit(0.0)))
 
 
-def weekly_stats(daily: DataFrame, group_col: str, value_col: str = "increment", with_days: bool = False) -> DataFrame:
-    """Per group and Monday-to-Sunday week: mean, sample stdev (0 for one day), max and min."""
+def weekly_stats(
+    daily: DataFrame, group_col: str, value_col: str = "increment", with_days: bool = False, period: int = 7, first_day=None
+) -> DataFrame:
+    """Per group and Monday-to-Sunday week: mean, sample stdev (0 for one day), max and min.
+
+    With another ``period`` in days, ``week_start`` is the first day of the
+    period, counted as :func:`cumulus.functions.dates.period_start` does.
+    """
     aggs = [
         F.avg(value_col).alias("mean"),
         F.coalesce(F.stddev_samp(value_col), F.lit(0.0)).alias("stdev"),
@@ -103,7 +109,7 @@ def weekly_stats(daily: DataFrame, group_col: str, value_col: str = "increment",
     ]
     if with_days:
         aggs = [F.count(F.lit(1)).cast("int").alias("days")] + aggs
-    return daily.groupBy(group_col, week_start("day").alias("week_start")).agg(*aggs)
+    return daily.groupBy(group_col, period_start("day", period, first_day).alias("week_start")).agg(*aggs)
 
 
 def group_trend_stats(
@@ -114,6 +120,8 @@ def group_trend_stats(
     country_col: str = "Country",
     tie_keys: Sequence[str] = ("Country", "State"),
     group_col: str = "continent",
+    period: int = 7,
+    first_day=None,
 ) -> DataFrame:
     """Weekly statistics of the daily increase per group over the ``k`` fastest-growing series.
 
@@ -126,4 +134,4 @@ def group_trend_stats(
         placed = placed.withColumnRenamed("continent", group_col)
     totals = group_daily_totals(placed, group_col)
     daily = with_daily_increment(totals, group_col)
-    return weekly_stats(daily, group_col)
+    return weekly_stats(daily, group_col, period=period, first_day=first_day)

@@ -16,7 +16,7 @@ from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
-from cumulus.sinks.reports import write_per_key_csv
+from cumulus.sinks.reports import write_ordered_csv, write_per_key_csv
 from cumulus.sinks.tables import read_current, upsert
 
 ANCHOR = _dt.date(2020, 2, 24)
@@ -168,6 +168,33 @@ def weekly_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.orderBy("stato", "week")
 
 
+def national_weekly_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly mean daily increase of recoveries and tests over all areas together, also written as a CSV report."""
+    totals = B.national_totals(latest_bulletins_of(_bulletins(spark, data_dir)), RATE_COUNTERS)
+    rates = materialize(W.weekly_rates(totals, [], RATE_COUNTERS, ["rate_recovered", "rate_tests"], anchor=ANCHOR))
+    write_ordered_csv(rates, out_dir or f"{shared_dir(spark)}/reports/national_weekly_rates/{folder_tag(data_dir)}", ["week"])
+    return rates
+
+
+def weekly_rates_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's weekly rates as they were known when the week ended, beside the current ones.
+
+    What was known at a week's end needs the bulletins of that week and the one
+    before, so each bulletin enters at most two such views.
+    """
+    bulletins = _bulletins(spark, data_dir)
+    week = D.anchored_week_index("day", ANCHOR)
+    seen = B.with_day(bulletins).withColumn("known", F.explode(F.array(week, week + 1)))
+    seen = seen.where(F.col("published_at") < F.date_add(F.lit(ANCHOR), 7 * F.col("known")).cast("timestamp_ntz"))
+    rows = B.latest_bulletins(seen.drop("day"), within=["known"]).where(F.col("dimessi_guariti").isNotNull())
+    names = ["first_recovered", "first_tests"]
+    first = W.weekly_rates(rows, ["stato", "known"], RATE_COUNTERS, names, anchor=ANCHOR).where("week = known")
+    current = weekly_rates_of(latest_bulletins_of(bulletins))
+    return current.join(first.select("stato", "week", *names), ["stato", "week"], "full").select(
+        "stato", "week", "first_recovered", "rate_recovered", "first_tests", "rate_tests"
+    )
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over tables registered as views.
 # Shared steps: bulletin rows with recoveries, keyed by anchored week; closes; pairs.
 _WEEKLY_PAIRS_SQL = """
@@ -308,3 +335,20 @@ SELECT c.stato, c.counter, c.week,
 FROM c LEFT JOIN c AS q ON q.stato = c.stato AND q.counter = c.counter AND q.week = c.week - 1
 WHERE c.week = 1 OR q.week IS NOT NULL
 """
+
+NATIONAL_WEEKLY_RATES_SQL = f"""
+WITH lb AS ({LATEST_BULLETINS_SQL}),
+g AS (SELECT s.stato, CAST(t.d AS DATE) AS day FROM (SELECT DISTINCT stato FROM lb) AS s,
+             (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS d FROM lb) AS t),
+f AS (SELECT g.day,
+             last_value(lb.dimessi_guariti IGNORE NULLS) OVER w AS a, last_value(lb.tamponi IGNORE NULLS) OVER w AS b
+      FROM g LEFT JOIN lb ON lb.stato = g.stato AND lb.day = g.day
+      WINDOW w AS (PARTITION BY g.stato ORDER BY g.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+n AS (SELECT day, sum(coalesce(a, 0)) AS a, sum(coalesce(b, 0)) AS b,
+             CAST(abs(day - DATE '2020-02-24') // 7 AS INTEGER) + 1 AS week FROM f GROUP BY day),
+c AS (SELECT week, max(day) AS close_day, arg_max(a, day) AS a, arg_max(b, day) AS b, count(*) AS n FROM n GROUP BY week)
+SELECT c.week, CAST(CASE WHEN c.week = 1 THEN DATE '2020-02-23' ELSE q.close_day END + 1 AS DATE) AS start_day,
+       abs(c.a - CASE WHEN c.week = 1 THEN 0 ELSE q.a END) / CAST(c.n AS DOUBLE) AS rate_recovered,
+       abs(c.b - CASE WHEN c.week = 1 THEN 0 ELSE q.b END) / CAST(c.n AS DOUBLE) AS rate_tests
+FROM c LEFT JOIN c AS q ON q.week = c.week - 1 WHERE c.week = 1 OR q.week IS NOT NULL
+"""

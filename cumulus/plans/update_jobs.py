@@ -16,6 +16,7 @@ from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
+from cumulus.operators.clusters import cluster_values
 from cumulus.operators.series import with_slope
 from cumulus.sinks.tables import publish, read_current, write_version
 from cumulus.sources import lookup as L
@@ -157,6 +158,28 @@ def continent_weekly_rates_from_updates(spark: SparkSession, data_dir: str) -> D
     return weekly.agg(F.count(F.lit(1)).cast("int").alias("days"), (F.sum("increase") / F.count(F.lit(1))).alias("mean_increase"))
 
 
+def monthly_trends(long: DataFrame) -> DataFrame:
+    """``month, State, Country, trend``: how fast a series' daily increase grew within a month, relative to its mean.
+
+    The trend is the least-squares slope over the day of the month.  Months
+    with one day or without an increase have none.
+    """
+    x, y = F.dayofmonth("day"), F.col("increment")
+    sums = long.groupBy(F.trunc("day", "month").alias("month"), *KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("x"), F.sum(x * x).alias("xx"), F.sum(y).alias("y"), F.sum(x * y).alias("xy")
+    )
+    slope = (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / (F.col("n") * F.col("xx") - F.col("x") * F.col("x"))
+    return sums.where("n > 1 AND y > 0").select("month", *KEYS, (slope / (F.col("y") / F.col("n"))).alias("trend"))
+
+
+def monthly_trend_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """For every month, the series in ``k`` clusters of similar trend over the merged history."""
+    trends = materialize(monthly_trends(U.repaired_long_table(repaired_arrays(spark, data_dir))))
+    clusters = F.broadcast(cluster_values(trends, "month", "trend", k))  # k rows a month
+    placed = trends.join(clusters, "month").where("trend BETWEEN low AND high")
+    return placed.select("month", *KEYS, "trend", "cluster", "centre")
+
+
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days where the feed's current value differs from the wide table's, and by how much."""
     values, _ = _merge_inputs(spark, data_dir)

@@ -34,6 +34,11 @@ def write_per_key_csv(df: DataFrame, out_dir: str, key: str, order: Sequence[str
     )
 
 
+def write_ordered_csv(df: DataFrame, out_dir: str, order: Sequence[str]) -> str:
+    """Write ``df`` as CSV files with headers, sorted by ``order`` across the files, replacing the earlier report."""
+    return publish(df.orderBy(*order), out_dir, fmt="csv", header="true", dateFormat="yyyy-MM-dd", escape='"')
+
+
 def pivot_weekly_stats(stats: DataFrame, group_col: str, weeks: Sequence[_dt.date] | None = None) -> DataFrame:
     """One row per group and four columns per week, labelled ``sett <ISO week start> <statistic>``.
 

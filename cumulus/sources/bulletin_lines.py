@@ -66,8 +66,8 @@ def _typed_counters(df: DataFrame, date_pos, rec_pos, tests_pos) -> DataFrame:
     ).otherwise(day)
     tests_checked = F.when(
         data_line & ~C.is_decimal(tests_txt), F.raise_error(_where_line(f"unreadable tests cell {_label(tests_pos)}"))
-    ).otherwise(_whole(tests_txt))
-    recovered = _whole(C.cell(cells, rec_pos))
+    ).otherwise(C.whole_part(tests_txt))
+    recovered = C.whole_part(C.cell(cells, rec_pos))
     return df.where(data_line).select(
         "file",
         "line_no",
@@ -77,11 +77,6 @@ def _typed_counters(df: DataFrame, date_pos, rec_pos, tests_pos) -> DataFrame:
     )
 
 
-def _whole(text: Column) -> Column:
-    """A number's whole part; whole numbers keep all their digits."""
-    return F.coalesce(F.trim(text).try_cast("long"), F.trim(text).try_cast("double").cast("long"))
-
-
 def _label(pos) -> str:
     return str(pos) if isinstance(pos, int) else "by header"
 
@@ -156,7 +151,7 @@ def parse_bulletin_lines(lines: DataFrame, columns: Sequence[str] = BULLETIN_COL
     bad_number = F.lit(False)
     for c in COUNTER_COLUMNS:
         txt = F.trim(at(c))
-        ok = (txt == "") | (C.is_whole(txt) & txt.try_cast("int").isNotNull())
+        ok = (txt == "") | (C.isC.whole_part(txt) & txt.try_cast("int").isNotNull())
         bad_number = bad_number | ~ok
     reason = (
         F.when(headless, "no_header")

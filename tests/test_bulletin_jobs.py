@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cumulus.plans import bulletin_jobs as J
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 
 CASES = [
     (J.weekly_rates, J.WEEKLY_RATES_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (J.bulletin_gaps, J.BULLETIN_GAPS_SQL),
     (J.bulletin_counter_falls, J.BULLETIN_COUNTER_FALLS_SQL),
     (J.latest_bulletins, J.LATEST_BULLETINS_SQL),
+    (J.national_weekly_rates, J.NATIONAL_WEEKLY_RATES_SQL),
 ]
 
 
@@ -37,3 +38,17 @@ def test_latest_bulletins_upsert_is_idempotent(spark, sf001, tmp_path):
     second = sorted((tuple(r) for r in J.latest_bulletins(spark, sf001, table).collect()), key=repr)
     assert first == second
     assert len(first) == len({(r[0], r[1]) for r in first})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_first_rates_are_those_of_the_bulletins_published_by_then(spark, data_root, folder, tmp_path):
+    data_dir = f"{data_root}/{folder}"
+    found = {(r.stato, r.week): r for r in J.weekly_rates_revisions(spark, data_dir).collect()}
+    current = {(r.stato, r.week): (r.rate_recovered, r.rate_tests) for r in J.weekly_rates_latest(spark, data_dir).collect()}
+    assert {k: (r.rate_recovered, r.rate_tests) for k, r in found.items() if r.rate_tests is not None} == current
+    for week in (1, 2, 17):
+        end = f"DATE '2020-02-24' + {7 * week}"
+        cut = J.WEEKLY_RATES_LATEST_SQL.replace("FROM bulletins)", f"FROM bulletins WHERE published_at < {end})")
+        known = {row[0]: row[3:] for row in duck(cut, data_dir)[1] if row[1] == week}
+        assert {s: (r.first_recovered, r.first_tests) for (s, w), r in found.items() if w == week and r.first_tests is not None} == known
+    assert len(found) > len(current) or any(r.first_tests != r.rate_tests for r in found.values())

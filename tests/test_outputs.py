@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 
+import pytest
+
 from cumulus.plans import bulletin_jobs as BJ
 from cumulus.plans import lines_jobs as LJ
 from cumulus.plans import series_jobs as SJ
@@ -50,6 +53,19 @@ def test_fixed_label_report_has_four_columns_per_week(spark, sf001, tmp_path):
     assert continents == sorted({r.continent for r in stats})
 
 
+@pytest.mark.parametrize("fixed", [False, True])
+def test_every_value_of_the_wide_report_is_the_labelled_statistic(spark, sf001, tmp_path, fixed):
+    out = str(tmp_path / "report")
+    job = SJ.group_trend_stats_by_position if fixed else SJ.group_trend_stats_by_header
+    stats = {}
+    for r in job(spark, sf001, out_dir=out).collect():
+        stats |= {(r.continent, f"sett {r.week_start} {name}"): r[name] for name in ("mean", "stdev", "max", "min")}
+    with open(glob.glob(f"{out}/*.csv")[0], newline="") as lines:
+        rows = list(csv.DictReader(lines))
+    written = {(row["continent"], label): float(value) for row in rows for label, value in row.items() if label != "continent" and value != ""}
+    assert written == stats and len(rows) == len({continent for continent, _ in stats})
+
+
 def test_ingestion_accounts_for_every_line(spark, sf001, tmp_path):
     out = str(tmp_path / "ingest")
     good = LJ.ingest_bulletin_files(spark, sf001, out_dir=out).count()
