@@ -9,8 +9,10 @@ corpus's frequent shingles last, so that common passages hardly make candidates.
 Large groups of near copies would make all their pairs.  So rounds first
 compare the documents that share a token with one leader only and merge what is
 linked; only documents of different components are compared after that, and a
-last round compares every such pair that is left.  No link between components
-can be missed.
+last round compares every such pair that is left.  There, tokens of many
+documents do not make a row per pair: their documents meet in blocks with short
+counts of their tokens, which bound what two sets can share.  No link between
+components can be missed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.llm.frames import saved
+from cumulus.llm.frames import join_counted, saved
 from cumulus.llm.graph import components
 from cumulus.llm.wordhash import mix, shingle_sets, slices
 
@@ -34,6 +36,10 @@ ORDERS = [np.uint64(0), np.uint64(0x5851F42D4C957F2D), np.uint64(0x2545F4914F6CD
 FREQUENT, FREQUENT_FROM = 1 << 18, 16
 #: Most 64-bit document keys sent to every executor.
 SENT_ROWS = 2_000_000
+#: Sets from which on those that share a token meet in blocks, and the sets of a block.
+MANY, BLOCK = 32, 1024
+#: A set is described by how many of its tokens fall into each of so many buckets, up to 255.
+BUCKETS = 256
 #: Shingles looked through at once for repeated ones.
 STRETCH = 1 << 21
 
@@ -82,16 +88,20 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text").alias("row")
 
 
+def _buckets(tokens: np.ndarray) -> bytes:
+    return np.minimum(np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
 def token_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, row, node, n`` of every document: the name and size of its set."""
+    """``doc_id, row, node, n, buckets`` of every document: the name, size and description of its set."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(_node(s), len(s)) for part in slices(batch.pop("text")) for s in shingle_sets(part)]
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(sets, columns=["node", "n"])], axis=1)
+            sets = [(_node(s), len(s), _buckets(s)) for part in slices(batch.pop("text")) for s in shingle_sets(part)]
+            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(sets, columns=["node", "n", "buckets"])], axis=1)
 
     rows = docs.select("doc_id", _row(), "text")
-    return rows.mapInPandas(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, node long, n long")
+    return rows.mapInPandas(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, node long, n long, buckets binary")
 
 
 def frequent_tokens(docs: DataFrame) -> np.ndarray:
@@ -218,6 +228,60 @@ def _all_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where((F.col("late") > 0) | (sum(PARTS) * (F.col("shared") + F.col("rest")) >= PARTS[0] * F.col("both"))).select("a", "b")
 
 
+def _similar_counts(askers: pd.DataFrame, others: pd.DataFrame, main: int) -> pd.DataFrame:
+    """Pairs ``a, b`` of different components whose counts leave room for enough common tokens."""
+    counts = [np.frombuffer(b"".join(side["buckets"]), np.uint8).reshape(-1, BUCKETS) for side in (askers, others)]
+    node, component, n = (others[c].to_numpy() for c in ("node", "component", "n"))
+    full = (counts[1] == 255).any(axis=1)
+    found = []
+    for i, (own, home, size) in enumerate(zip(askers["node"], askers["component"], askers["n"])):
+        at = np.flatnonzero((component != home) & ((component == main) | (own < node)) & (PARTS[1] * np.minimum(n, size) >= PARTS[0] * np.maximum(n, size)))
+        shared = np.minimum(counts[1][at], counts[0][i]).sum(axis=1, dtype=np.int64)
+        if (counts[0][i] == 255).any():
+            shared[:] = size
+        shared = np.where(full[at], size, shared)
+        at = at[sum(PARTS) * shared >= PARTS[0] * (n[at] + size)]
+        found.append(pd.DataFrame({"a": np.minimum(own, node[at]), "b": np.maximum(own, node[at])}))
+    return pd.concat(found)
+
+
+def _block_pairs(own: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The same for tokens of many sets: blocks of sets meet, and only pairs that can still link come out.
+
+    What lies outside a token's largest component asks all others.  A set is
+    sent once for each block that it meets, not once for each pair.
+    """
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    counts = groups.select("token", "main", blocks(F.col("size") - F.col("most")).alias("asking"), blocks(F.col("size")).alias("asked"))
+    members = saved(own.select("token", "node", "n", "component").join(counts, "token"), "block_members")
+    described = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("buckets").alias("buckets"))
+    members = members.join(described, "node")
+    mine = lambda n: F.pmod(F.hash("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    askers = members.where("component != main").withColumn("i", mine("asking")).withColumn("j", every("asked")).withColumn("asks", F.lit(True))
+    others = members.withColumn("j", mine("asked")).withColumn("i", every("asking")).withColumn("asks", F.lit(False))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            keys = held[["token", "i", "j"]].to_numpy()
+            ends = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            yield from meet(held, [0, *ends])
+            held = held[int(ends[-1]) if len(ends) else 0 :].reset_index(drop=True)
+        if held is not None:
+            yield from meet(held, [0, len(held)])
+
+    def meet(rows: pd.DataFrame, cuts: list[int]) -> Iterator[pd.DataFrame]:
+        for first, last in zip(cuts, cuts[1:]):
+            block = rows[first:last]
+            if block["asks"].any():
+                yield _similar_counts(block[block["asks"]], block[~block["asks"]], block["main"].iloc[0])
+
+    met = askers.unionByName(others).repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
+    return met.select("token", "i", "j", "asks", "node", "n", "component", "main", "buckets").mapInPandas(compare, "a long, b long").distinct()
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame, spare: int = 16) -> DataFrame:
     """``node, component`` for all sets that link with another one.
 
@@ -246,7 +310,12 @@ def linked_sets(docs: DataFrame, sets: DataFrame, spare: int = 16) -> DataFrame:
         if not left:
             break
         final = turn > 0 and (left <= spare * rows or 10 * left > 9 * before)
-        found = saved(_verified(_all_pairs(own, groups) if final else _leader_pairs(own, groups), sets, docs, frequent), "links")
+        if final:
+            few, many = groups.where(F.col("size") < MANY), groups.where(F.col("size") >= MANY)
+            pairs = _all_pairs(own, few).union(_block_pairs(own, many, sets)).distinct()
+        else:
+            pairs = _leader_pairs(own, groups)
+        found = saved(_verified(pairs, sets, docs, frequent), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links)
@@ -256,6 +325,15 @@ def linked_sets(docs: DataFrame, sets: DataFrame, spare: int = 16) -> DataFrame:
     return labels if labels is not None else index.select("node", F.col("node").alias("component")).limit(0)
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, row, n, component`` of every document; ``component`` names its group and is null without words."""
+    sets = saved(token_sets(docs), "token_sets")
+    labels = linked_sets(docs, sets.where("n > 0"))
+    nodes = sets.where("n > 0").select("node").distinct().join(labels, "node", "left")
+    named = nodes.select("node", F.coalesce("component", "node").alias("component"))
+    return sets.drop("buckets").join(named, "node", "left").drop("node")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -266,24 +344,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without an id still connect others and get the smallest id of
     their group.  An empty table gives an empty one.
     """
-    docs = docs.select("doc_id", "text")
-    sets = saved(token_sets(docs), "token_sets")
-    labels = linked_sets(docs, sets.where("n > 0"))
-    first = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first")).join(labels, "node", "left")
-    first = first.withColumn("component", F.coalesce("component", "node"))
-    smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = first.join(smallest, "component").select("node", "component_id")
-    own = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return sets.join(named, "node", "left").select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"))
+    rows = saved(_grouped(docs.select("doc_id", "text")), "grouped_documents")
+    sizes = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    grouped = join_counted(rows.where("component IS NOT NULL"), sizes, ["component"], "size")
+    alone = rows.where("component IS NULL").withColumn("component_id", F.col("doc_id"))
+    columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
+    return grouped.select(*columns).unionByName(alone.select(*columns))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each near-duplicate group.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id or without words are in no group and all stay;
-    of repeated ids one row stays.
+    Rows without an id stay only where no other row of the group has one.
+    Rows without words are in no group and all stay.  An id may stand on
+    several rows; each is judged by its own text.
     """
-    groups = near_duplicates(docs).where("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
-    rest = docs.join(groups, "doc_id", "left_anti")
-    named = rest.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    return named.unionByName(rest.where(F.col("doc_id").isNull()))
+    rows = saved(_grouped(docs.select("doc_id", "text")), "grouped_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
+    first = rows.where("component IS NOT NULL").groupBy("component").agg(F.min(place).alias("first")).select("first.row")
+    times = rows.groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    kept = saved(first.join(times, "row").select("row", "times"), "kept_rows")
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+    found = whole.join(kept, "row")
+    once = found.where("times = 1").unionByName(found.where("times > 1").dropDuplicates(["row"])).select("doc.*")
+    wordless = rows.where("component IS NULL").select("row").distinct()
+    return once.unionByName(whole.join(wordless, "row", "left_semi").select("doc.*"))

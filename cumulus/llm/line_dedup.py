@@ -3,7 +3,8 @@
 Every run of three consecutive lines of a document is hashed.  Where the same
 run occurs again, in another document or later in the same one, all places but
 the first are later occurrences.  The lines which they cover are merged and
-taken out, so a repeated passage of any length goes as a whole.
+taken out, so a repeated passage of any length goes as a whole, but lines of a
+first occurrence always stay.
 """
 
 from __future__ import annotations
@@ -11,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.frames import row_key, saved
+from cumulus.llm.frames import join_counted, row_key, saved
+
+
+#: ASCII white space, which does not fill a line.
+WHITE = " \t\n\x0b\f\r"
+
+
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(WHITE))
 
 
 def _lines() -> Column:
@@ -20,7 +29,7 @@ def _lines() -> Column:
 
 def _filled(lines: Column) -> Column:
     """Places, from 0, of the lines that hold more than white space."""
-    marked = F.transform(lines, lambda line, i: F.when(F.length(F.trim(line)) > 0, i))
+    marked = F.transform(lines, lambda line, i: F.when(F.length(_trimmed(line)) > 0, i))
     return F.filter(marked, lambda i: i.isNotNull())
 
 
@@ -36,22 +45,22 @@ def _windows(width: int) -> Column:
 
 
 def repeated_windows(docs: DataFrame, width: int = 3) -> DataFrame:
-    """Later occurrences of windows of ``width`` filled lines: ``key, start``.
+    """Places of windows of ``width`` filled lines that occur again: ``key, start, later``.
 
     The first occurrence is the one with the smallest id, then the earliest in
     the document.  A document with fewer filled lines is one window, equal only
     to documents with just these lines.
     """
-    filled = F.filter(F.transform(_lines(), lambda line: F.trim(line)), lambda line: F.length(line) > 0)
+    filled = F.filter(F.transform(_lines(), _trimmed), lambda line: F.length(line) > 0)
     windows = (
         docs.select("doc_id", row_key(docs).alias("key"), F.transform(filled, lambda line: F.xxhash64(line)).alias("lines"))
         .select("doc_id", "key", F.explode(_windows(width)).alias("w"))
         .select("w.run", "w.run2", F.struct("doc_id", "key", "w.start").alias("place"))
     )
     windows = saved(windows, "line_windows")
-    first = windows.groupBy("run", "run2").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    later = windows.join(first.where("first != last").drop("last"), ["run", "run2"]).where("place != first")
-    return later.select("place.key", "place.start")
+    places = windows.groupBy("run", "run2").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count(F.lit(1)).alias("times"))
+    found = join_counted(windows, places.where("first != last").drop("last"), ["run", "run2"], "times")
+    return found.select("place.key", "place.start", (F.col("place") != F.col("first")).alias("later"))
 
 
 def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
@@ -64,10 +73,11 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     and text count as one document and keep or lose the same lines.
     """
     docs = docs.drop("n_lines", "n_removed")
-    covered = repeated_windows(docs, width).groupBy("key").agg(F.collect_set("start").alias("_starts"))
-    covered = covered.select(F.col("key.a").alias("_a"), F.col("key.b").alias("_b"), "_starts")
+    starts = lambda which: F.collect_set(F.when(which, F.col("start")))
+    covered = repeated_windows(docs, width).groupBy("key").agg(starts(F.col("later")).alias("_starts"), starts(~F.col("later")).alias("_firsts"))
+    covered = covered.select(F.col("key.a").alias("_a"), F.col("key.b").alias("_b"), "_starts", "_firsts")
     keyed = docs.withColumn("_key", row_key(docs)).withColumns({"_a": F.col("_key.a"), "_b": F.col("_key.b")})
-    gone = F.flatten(F.transform("_starts", lambda start: F.slice("_filled", start + 1, F.lit(width))))
+    lines_of = lambda starts: F.flatten(F.transform(starts, lambda start: F.slice("_filled", start + 1, F.lit(width))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     cut = F.when(F.size("_gone") == F.size("_filled"), "").otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
@@ -76,7 +86,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
         keyed.join(covered, ["_a", "_b"], "left")
         .withColumn("_lines", _lines())
         .withColumn("_filled", F.when(F.col("_starts").isNotNull(), _filled(F.col("_lines"))))
-        .withColumn("_gone", F.when(F.col("_starts").isNotNull(), F.array_distinct(gone)))
+        .withColumn("_gone", F.when(F.col("_starts").isNotNull(), F.array_except(lines_of("_starts"), lines_of("_firsts"))))
         .withColumns(
             {
                 "text": F.when(F.col("_starts").isNotNull(), cut).otherwise(F.col("text")),

@@ -54,15 +54,21 @@ def _cumulative(mean: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, exponent: float = 0.5, weights: dict[str, float] | None = None) -> DataFrame:
+    """The columns of ``docs``, then ``rate`` and ``copy``, of all copies that :func:`mixed_copies` makes.
+
+    Input columns of the added names are replaced.
+    """
+    return mixed_copies(docs.drop("rate", "copy"), seed, exponent, weights).select("doc.*", "rate", "copy")
+
+
+def mixed_copies(docs: DataFrame, seed: int = 0, exponent: float = 0.5, weights: dict[str, float] | None = None) -> DataFrame:
     """Repeat documents so that sources reach their target weights, and shuffle all copies.
 
-    Returns the columns of ``docs``, then ``rate`` and ``copy`` (from 1);
-    input columns of these names are replaced.  A document may get no copy;
+    Returns each copy's row as ``doc``, with ``rate`` and ``copy`` (from 1).  A document may get no copy;
     documents without text take part with their source's rate.  Repeated rows
     with one id and text get equal numbers of copies.  An empty table gives an
     empty one.
     """
-    docs = docs.drop("rate", "copy")
     draws = F.ceil(F.col("rate") / MOST_MEAN).cast("int")
     rates = source_rates(docs, exponent, weights).where("rate > 0").withColumn("_draws", draws)
     rates = rates.select(F.col("source").alias("_source"), "rate", "_draws", _cumulative(F.col("rate") / F.col("_draws")).alias("_upto"))
@@ -72,7 +78,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, exponent: float = 0.5, weights:
         return F.size(F.filter("_upto", lambda upto: upto < uniform))
 
     dealt = (
-        docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+        docs.select(F.struct("*").alias("doc"), "source", F.xxhash64("doc_id", "text").alias("_row"))
         .join(saved_side(rates, "source_rates"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_copies", F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + drawn(draw)))
         .where("_copies > 0")
@@ -80,4 +86,4 @@ def mix_sources(docs: DataFrame, seed: int = 0, exponent: float = 0.5, weights:
         .withColumn("_place", F.xxhash64(F.lit(seed + 1), "_row", "copy"))
     )
     shuffled = dealt.repartition(F.col("_place")).sortWithinPartitions("_place")
-    return shuffled.select(*docs.columns, "rate", "copy")
+    return shuffled.select("doc", "rate", "copy")

@@ -2,7 +2,7 @@
 
 Documents are cut into pieces of at most one sequence.  The histogram of piece
 lengths is small whatever the corpus, so the packing is planned on it: lengths
-are placed longest first, each into the pattern whose free space fits it best.
+are placed longest first, each into the shortest pack that it fits in.
 The patterns are then joined back to the pieces by their rank within a length.
 """
 
@@ -23,30 +23,47 @@ from cumulus.llm.frames import numbered, saved
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(ranks_file: str):
-    """The byte-pair encoding whose token ranks are in ``ranks_file``."""
-    import tiktoken
+class Encoder:
+    """Ids of whole texts as the tokenizer in ``tokenizer_file`` gives them.
 
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ``ranks_file`` holds the same vocabulary for a faster library, which cannot
+    split texts with very long runs of blanks; those go to the tokenizer itself.
+    """
+
+    def __init__(self, tokenizer_file: str, ranks_file: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def cut_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def cut_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``length`` ids.
 
     Returns ``doc_id, start, length, doc_tokens, ids`` per piece; ``ids`` holds
     little-endian 32-bit ids.  Every document ends with ``end_id``, so a null
-    or empty text is one piece of one id.  ``ranks_file`` must be readable on
-    every executor.
+    or empty text is one piece of one id.  ``vocabulary`` is the path of the
+    tokenizer without its endings ``.json`` and ``.tiktoken``; both files must
+    be readable on every executor.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_file)
+        encode = Encoder(f"{vocabulary}.json", f"{vocabulary}.tiktoken")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
@@ -59,15 +76,15 @@ def cut_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id:
 def plan_patterns(histogram: dict[int, int], length: int) -> list[tuple[int, list[int]]]:
     """Shortest-pack-first over a histogram of lengths: ``(repeats, lengths in order)``.
 
-    Lengths are placed longest first, each into the pattern with the least free
-    space that still takes it; a pattern is split when only part of its repeats
-    get the length.
+    Lengths are placed longest first, each into the shortest pack, and into a
+    new one if that has no space for it; a pattern of packs is split when only
+    part of its repeats get the length.
     """
     room: list[list[list]] = [[] for _ in range(length + 1)]  # patterns by free space
     for size in sorted(histogram, reverse=True):
         left = histogram[size]
         while left:
-            free = next((f for f in range(size, length) if room[f]), length)
+            free = next((f for f in range(length - 1, size - 1, -1) if room[f]), length)
             repeats, lengths = room[free].pop() if free < length else (left, [])
             used = min(left, repeats)
             if repeats > used:
@@ -108,6 +125,6 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenize, cut and pack documents; returns the pieces with ids and their places."""
-    return pack_pieces(saved(cut_documents(docs, ranks_file, length, end_id), "pieces"), length)
+    return pack_pieces(saved(cut_documents(docs, vocabulary, length, end_id), "pieces"), length)

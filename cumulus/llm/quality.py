@@ -185,4 +185,5 @@ def judge_quality(docs: DataFrame, deviate: float = 5.75) -> DataFrame:
 def drop_poor(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the quality rules reject."""
     kept = judge_quality(docs).where("kept").select("row").distinct()
-    return docs.withColumn("row", _row()).join(kept, "row", "left_semi").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), _row().alias("row"))
+    return whole.join(kept, "row", "left_semi").select("doc.*")

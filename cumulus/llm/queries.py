@@ -25,7 +25,7 @@ from cumulus.llm import (
 )
 from cumulus.llm.frames import saved
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), ranks)
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), vocabulary)
     digests = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "packed_pieces")
     return packing.pack_pieces(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

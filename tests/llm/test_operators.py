@@ -15,12 +15,12 @@ from cumulus.llm import jaccard_join, language_model, licenses, line_dedup, mixi
 
 WORD = r"[^\x20\x09-\x0D]+"
 LOWER = {i: i + 32 for i in range(65, 91)}
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 OPERATORS = {
     "near duplicates": jaccard_join.near_duplicates,
     "licences": licenses.scan_licenses,
-    "packing": lambda docs: packing.pack_documents(docs, RANKS),
+    "packing": lambda docs: packing.pack_documents(docs, VOCABULARY),
     "language model": language_model.score_documents,
     "private data": private_data.find_private_data,
     "mixing": mixing.mix_sources,
@@ -40,7 +40,10 @@ def test_empty_table_and_clashing_columns(name, odd_docs, no_docs):
         assert rows == odd_docs.count()
 
 
-def test_near_duplicates_match_all_pairs(odd_docs):
+@pytest.mark.parametrize("many", [32, 2])
+def test_near_duplicates_match_all_pairs(odd_docs, monkeypatch, many):
+    monkeypatch.setattr(jaccard_join, "MANY", many)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3 * many)
     sets = {}
     for doc_id, text in odd_docs.select("doc_id", "text").collect():
         words = re.findall(WORD, (text or "").translate(LOWER))
@@ -60,6 +63,34 @@ def test_near_duplicates_match_all_pairs(odd_docs):
     assert sorted(kept) == sorted(set(group.values()))
 
 
+def test_close_texts_that_do_not_link_are_told_apart(spark):
+    # made-up copies of one text, each with some words of its own: about half of the pairs link
+    rng = np.random.RandomState(3)
+    words = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(90):
+        own = list(words)
+        for at in rng.choice(120, 1 + i % 3, replace=False):
+            own[at] = f"x{i}_{at}"
+        rows.append((i, " ".join(own)))
+    sets = {i: {tuple(text.split()[k : k + 5]) for k in range(116)} for i, text in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
+def test_each_row_of_a_repeated_id_is_judged_by_its_text(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    docs = spark.createDataFrame([(3, a, "p"), (7, a, "q"), (7, b, "r"), (7, b, "r"), (None, a, "s"), (None, "c d", "t"), (9, None, "u")], "doc_id long, text string, row string")
+    kept = jaccard_join.keep_one(docs).collect()
+    assert sorted(r.row for r in kept) == ["p", "r", "t", "u"]
+
+
 def test_license_phrases_and_notices(spark):
     # the texts are made up for the test
     rows = [
@@ -76,17 +107,20 @@ def test_license_phrases_and_notices(spark):
     assert found[4].labels == [] and found[5].n_words == 0
 
 
-def test_packing_is_a_round_trip(odd_docs):
+def test_packing_is_a_round_trip(spark, odd_docs):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.pack_documents(odd_docs.where("doc_id >= 20 AND doc_id != 304"), RANKS).collect()
+    tokenizer = Tokenizer.from_file(f"{VOCABULARY}.json")
+    # made up for the test: a marker that is one token, and more blanks than a regular expression takes
+    more = [(900, "one<|endoftext|>two"), (901, "a" + " " * 1_000_000 + "b")]
+    docs = odd_docs.where("doc_id >= 20").select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    pieces = packing.pack_documents(docs, VOCABULARY).collect()
     texts = defaultdict(list)
     sequences = defaultdict(list)
     for p in pieces:
         texts[p.doc_id].append((p.start, np.frombuffer(p.ids, "<u4")))
         sequences[p.sequence_id].append((p.offset, p.length))
-    for doc_id, text in odd_docs.where("doc_id >= 20 AND doc_id != 304").select("doc_id", "text").collect():
+    for doc_id, text in docs.collect():
         ids = np.concatenate([ids for _, ids in sorted(texts[doc_id], key=lambda x: x[0])])
         assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     for places in sequences.values():
@@ -95,6 +129,15 @@ def test_packing_is_a_round_trip(odd_docs):
         assert sum(n for _, n in places) <= 2048
 
 
+def test_lengths_go_into_the_shortest_pack():
+    assert sorted(packing.plan_patterns({1500: 1, 1000: 1, 1200: 1, 300: 1}, 2048)) == [(1, [1000, 300]), (1, [1200]), (1, [1500])]
+    lengths = Counter(np.random.RandomState(4).gamma(2, 200, 20_000).clip(1, 2048).astype(int).tolist())
+    plan = packing.plan_patterns(lengths, 2048)
+    assert sum((Counter({n: times * c for n, c in Counter(pack).items()}) for times, pack in plan), Counter()) == lengths
+    packs = sum(times for times, _ in plan)
+    assert sum(n * c for n, c in lengths.items()) / (2048 * packs) > 0.98
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(odd_docs):
     rows = language_model.score_documents(odd_docs).collect()
     words = {r.doc_id: re.findall(WORD, (r.text or "").translate(LOWER)) + [None] for r in odd_docs.collect()}
@@ -183,19 +226,30 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard")["slot"])
 
 
-def test_repeated_windows_go_once(odd_docs):
-    seen, expected = set(), {}
-    for doc_id, text in sorted({(r.doc_id, r.text or "") for r in odd_docs.collect() if r.doc_id is not None and r.doc_id != 7}):
-        lines = text.split("\n")
-        filled = [i for i, line in enumerate(lines) if line.strip(" ")]
-        gone = set()
-        for k in range(max(1, len(filled) - 2)) if filled else ():
-            window = tuple(lines[i].strip(" ") for i in filled[k : k + 3])
-            gone |= set(filled[k : k + 3]) if window in seen else set()
-            seen.add(window)
-        expected[doc_id] = "" if gone and len(gone) == len(filled) else "\n".join(line for i, line in enumerate(lines) if i not in gone)
-    found = line_dedup.drop_repeated_lines(odd_docs.where("doc_id != 7")).collect()
-    assert {r.doc_id: r.text or "" for r in found} == expected
+def unrepeated(texts):
+    """Each text without the lines that lie in a later place of a run of three filled lines and in no first place of one."""
+    filled = {doc_id: [(i, line.strip(" \t\r\f\v")) for i, line in enumerate(text.split("\n")) if line.strip(" \t\r\f\v")] for doc_id, text in texts}
+    runs = defaultdict(list)
+    for doc_id in sorted(filled):
+        lines = filled[doc_id]
+        for k in range(max(1, len(lines) - 2)) if lines else ():
+            runs[tuple(line for _, line in lines[k : k + 3])].append({(doc_id, i) for i, _ in lines[k : k + 3]})
+    repeated = [places for places in runs.values() if len(places) > 1]
+    gone = {line for places in repeated for later in places[1:] for line in later} - {line for places in repeated for line in places[0]}
+    out = {}
+    for doc_id, text in texts:
+        left = [line for i, line in enumerate(text.split("\n")) if (doc_id, i) not in gone]
+        out[doc_id] = "" if filled[doc_id] and all((doc_id, i) in gone for i, _ in filled[doc_id]) else "\n".join(left)
+    return out
+
+
+def test_repeated_windows_go_once(spark, odd_docs):
+    more = [(900, "\n".join(["same"] * 5)), (901, "p\n\t\nq\n \r\nr\ns"), (902, "p\nq\nr"), (903, "q\t\nr\ns\nt\nu"), (904, "one line"), (905, "one line")]
+    docs = odd_docs.where("doc_id != 7").select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    expected = unrepeated([(r.doc_id, r.text or "") for r in docs.collect()])
+    found = {r.doc_id: r.text or "" for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == expected
+    assert found[900] == "same\nsame\nsame" and found[902] == "" and found[903] == "t\nu" and found[905] == ""
 
 
 def test_quality_counts_and_outliers(spark, odd_docs):
@@ -212,8 +266,12 @@ def test_quality_counts_and_outliers(spark, odd_docs):
 
 
 def test_pipeline_stages_keep_the_columns(spark, odd_docs, no_docs):
-    for docs in (odd_docs, no_docs):
+    names = ("row", "_row", "copy", "rate", "n", "component", "_source", "times", "doc")
+    own = odd_docs.withColumns({name: F.concat(F.lit(name), F.coalesce("text", F.lit(""))) for name in names})
+    for docs in (own, no_docs):
         for name, stage in corpus_pipeline.STAGES:
             columns, docs = docs.columns, jaccard_join.saved(stage(spark, docs, ""), "test_stage")
             assert name == "packing" or docs.columns == columns
+            if "row" in docs.columns:
+                assert docs.count() > 0 and docs.where(" OR ".join(f"NOT startswith({name}, '{name}')" for name in names)).isEmpty()
     assert docs.count() == 0
