@@ -36,12 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated to the sources' target weights, shuffled."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mixed_copies(docs).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
-    pieces = packing.cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS_FILE))
+    pieces = packing.cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY))
     return packing.pack_pieces(saved(pieces.drop("ids"), "packed_pieces"))
 
 
