@@ -229,13 +229,16 @@ def _all_pairs(own: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _similar_counts(askers: pd.DataFrame, others: pd.DataFrame, main: int) -> pd.DataFrame:
-    """Pairs ``a, b`` of different components whose counts leave room for enough common tokens."""
+    """Pairs ``a, b`` of different components that can still link by their token's places and by their counts."""
     counts = [np.frombuffer(b"".join(side["buckets"]), np.uint8).reshape(-1, BUCKETS) for side in (askers, others)]
     node, component, n = (others[c].to_numpy() for c in ("node", "component", "n"))
     full = (counts[1] == 255).any(axis=1)
+    late, left = (others["place"] >= others["early"]).to_numpy(), n - others["place"].to_numpy()
     found = []
-    for i, (own, home, size) in enumerate(zip(askers["node"], askers["component"], askers["n"])):
-        at = np.flatnonzero((component != home) & ((component == main) | (own < node)) & (PARTS[1] * np.minimum(n, size) >= PARTS[0] * np.maximum(n, size)))
+    for i, (own, home, size, place, early) in enumerate(zip(*(askers[c] for c in ("node", "component", "n", "place", "early")))):
+        first = ~(late | (place >= early)) | (sum(PARTS) * np.minimum(left, size - place) >= PARTS[0] * (n + size))
+        near = PARTS[1] * np.minimum(n, size) >= PARTS[0] * np.maximum(n, size)
+        at = np.flatnonzero(first & near & (component != home) & ((component == main) | (own < node)))
         shared = np.minimum(counts[1][at], counts[0][i]).sum(axis=1, dtype=np.int64)
         if (counts[0][i] == 255).any():
             shared[:] = size
@@ -253,7 +256,7 @@ def _block_pairs(own: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFram
     """
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     counts = groups.select("token", "main", blocks(F.col("size") - F.col("most")).alias("asking"), blocks(F.col("size")).alias("asked"))
-    members = saved(own.select("token", "node", "n", "component").join(counts, "token"), "block_members")
+    members = saved(own.select("token", "node", "n", "place", "early", "component").join(counts, "token"), "block_members")
     described = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("buckets").alias("buckets"))
     members = members.join(described, "node")
     mine = lambda n: F.pmod(F.hash("node"), F.col(n))
@@ -279,7 +282,7 @@ def _block_pairs(own: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFram
                 yield _similar_counts(block[block["asks"]], block[~block["asks"]], block["main"].iloc[0])
 
     met = askers.unionByName(others).repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
-    return met.select("token", "i", "j", "asks", "node", "n", "component", "main", "buckets").mapInPandas(compare, "a long, b long").distinct()
+    return met.select("token", "i", "j", "asks", "node", "n", "place", "early", "component", "main", "buckets").mapInPandas(compare, "a long, b long").distinct()
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, spare: int = 16) -> DataFrame:
