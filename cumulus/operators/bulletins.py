@@ -8,6 +8,7 @@ merge corrections, find gaps and flag falling cumulative counters.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -73,6 +74,55 @@ def latest_bulletins(bulletins: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
 
 
+def bulletin_versions(bulletins: DataFrame) -> DataFrame:
+    """Every version of an area's bulletin of a day, with the time span in which it was the valid one.
+
+    A version holds from its own publication (``valid_from``) to that of the
+    next one (``valid_to``, NULL for the last).  Of bulletins published at the
+    same moment only the one that ``latest_bulletins`` picks counts, and one
+    that repeats all figures and notes of the version before it is none of its
+    own; a return to earlier figures is.  ``bulletins_known_at`` reads the
+    result.
+    """
+    facts = [c for c in BULLETIN_COLUMNS if c != "stato"]
+    rows = latest_bulletins(bulletins.withColumn("valid_from", F.col("published_at")), within=["valid_from"])
+    w = Window.partitionBy("stato", "day").orderBy("valid_from")
+    same = F.lag(F.struct(*facts)).over(w).eqNullSafe(F.struct(*facts))
+    versions = rows.withColumn("_same", same).where(~F.col("_same"))
+    return versions.select(
+        "stato", "day", F.row_number().over(w).alias("version"), "valid_from", F.lead("valid_from").over(w).alias("valid_to"), *facts
+    )
+
+
+def bulletins_known_at(versions: DataFrame, moment: str | datetime.datetime) -> DataFrame:
+    """The bulletins that were valid at ``moment``, one per area and day, to rerun a report as of then."""
+    at = F.lit(str(moment)).cast("timestamp_ntz")
+    valid = versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    return valid.withColumn("published_at", F.col("valid_from")).drop("version", "valid_from", "valid_to")
+
+
+def balance_errors(latest: DataFrame) -> DataFrame:
+    """Figures that contradict others of their bulletin or of the day before: ``stato, day, rule, reported, expected``.
+
+    ``latest`` holds one bulletin per area and day.  Rules that look at the day
+    before are not tested without a bulletin of that very day, and no rule is
+    tested when one of its figures is NULL.
+    """
+    w = Window.partitionBy("stato").orderBy("day")
+    follows = F.lag("day").over(w) == F.date_sub("day", 1)
+    figure = lambda c: F.col(c).cast("long")
+    change = lambda c: figure(c) - F.when(follows, F.lag(figure(c)).over(w))
+    rules = {
+        "hospital": ("totale_ospedalizzati", figure("ricoverati_con_sintomi") + figure("terapia_intensiva")),
+        "positives": ("totale_positivi", figure("totale_ospedalizzati") + figure("isolamento_domiciliare")),
+        "cases": ("totale_casi", figure("totale_positivi") + figure("dimessi_guariti") + figure("deceduti")),
+        "positives_change": ("variazione_totale_positivi", change("totale_positivi")),
+        "new_cases": ("nuovi_positivi", change("totale_casi")),
+    }
+    tests = [F.struct(F.lit(rule).alias("rule"), figure(c).alias("reported"), e.alias("expected")) for rule, (c, e) in rules.items()]
+    return latest.select("stato", "day", F.array(*tests).alias("tests")).select("stato", "day", F.inline("tests")).where("reported <> expected")
+
+
 def bulletin_gaps(bulletins: DataFrame) -> DataFrame:
     """Report days without a bulletin between an area's first and last bulletin.
 

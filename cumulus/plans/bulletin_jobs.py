@@ -16,8 +16,9 @@ from cumulus.config import folder_tag, materialize, read_table, shared_dir
 from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
+from cumulus.operators.delays import outcome_delays_of
 from cumulus.sinks.reports import write_ordered_csv, write_per_key_csv
-from cumulus.sinks.tables import read_current, upsert
+from cumulus.sinks.tables import publish, read_current, upsert
 
 ANCHOR = _dt.date(2020, 2, 24)
 RATE_COUNTERS = ["dimessi_guariti", "tamponi"]
@@ -195,6 +196,27 @@ def weekly_rates_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bulletin_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every bulletin with its time span, written as a table and read back.
+
+    ``cumulus.operators.bulletins.bulletins_known_at`` gives the bulletins of
+    any past moment from it.  The same input writes an equal table.
+    """
+    out_dir = out_dir or f"{shared_dir(spark)}/tables/bulletin_history/{folder_tag(data_dir)}"
+    versions = B.bulletin_versions(_bulletins(spark, data_dir))
+    return spark.read.schema(versions.schema).parquet(publish(versions, out_dir))
+
+
+def bulletin_balance_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of current bulletins that do not add up within the bulletin or with the day before."""
+    return B.balance_errors(latest_bulletins_of(_bulletins(spark, data_dir)))
+
+
+def outcome_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, how many days recoveries and deaths follow the cases, and the share of cases ending in each."""
+    return outcome_delays_of(latest_bulletins_of(_bulletins(spark, data_dir)))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over tables registered as views.
 # Shared steps: bulletin rows with recoveries, keyed by anchored week; closes; pairs.
 _WEEKLY_PAIRS_SQL = """
@@ -352,3 +374,31 @@ SELECT c.week, CAST(CASE WHEN c.week = 1 THEN DATE '2020-02-23' ELSE q.close_day
        abs(c.b - CASE WHEN c.week = 1 THEN 0 ELSE q.b END) / CAST(c.n AS DOUBLE) AS rate_tests
 FROM c LEFT JOIN c AS q ON q.week = c.week - 1 WHERE c.week = 1 OR q.week IS NOT NULL
 """
+
+_FACTS = ", ".join(c for c in B.BULLETIN_COLUMNS if c != "stato")
+_PER_MOMENT_SQL = LATEST_BULLETINS_SQL.replace("PARTITION BY stato,", "PARTITION BY published_at, stato,")
+BULLETIN_HISTORY_SQL = f"""
+WITH r AS ({_PER_MOMENT_SQL}),
+h AS (SELECT *, lag(row({_FACTS})) OVER (PARTITION BY stato, day ORDER BY published_at) AS before FROM r)
+SELECT stato, day, CAST(row_number() OVER w AS INTEGER) AS version, published_at AS valid_from,
+       lead(published_at) OVER w AS valid_to, {_FACTS}
+FROM h WHERE before IS DISTINCT FROM row({_FACTS})
+WINDOW w AS (PARTITION BY stato, day ORDER BY published_at)
+"""
+
+BULLETIN_BALANCE_ERRORS_SQL = f"""
+WITH lb AS ({LATEST_BULLETINS_SQL}),
+t AS (
+    SELECT stato, day, 'hospital' AS rule, totale_ospedalizzati AS reported,
+           CAST(ricoverati_con_sintomi AS BIGINT) + terapia_intensiva AS expected FROM lb
+    UNION ALL SELECT stato, day, 'positives', totale_positivi,
+                     CAST(totale_ospedalizzati AS BIGINT) + isolamento_domiciliare FROM lb
+    UNION ALL SELECT stato, day, 'cases', totale_casi,
+                     CAST(totale_positivi AS BIGINT) + dimessi_guariti + deceduti FROM lb
+    UNION ALL SELECT a.stato, a.day, 'positives_change', a.variazione_totale_positivi,
+                     CAST(a.totale_positivi AS BIGINT) - b.totale_positivi
+              FROM lb AS a JOIN lb AS b ON b.stato IS NOT DISTINCT FROM a.stato AND b.day = a.day - 1
+    UNION ALL SELECT a.stato, a.day, 'new_cases', a.nuovi_positivi, CAST(a.totale_casi AS BIGINT) - b.totale_casi
+              FROM lb AS a JOIN lb AS b ON b.stato IS NOT DISTINCT FROM a.stato AND b.day = a.day - 1)
+SELECT stato, day, rule, CAST(reported AS BIGINT) AS reported, expected FROM t WHERE reported <> expected
+"""

@@ -17,6 +17,8 @@ from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
 from cumulus.operators.clusters import cluster_values
+from cumulus.operators.phases import growth_phases_of
+from cumulus.operators.reproduction import reproduction_numbers_of
 from cumulus.operators.series import with_slope
 from cumulus.sinks.tables import publish, read_current, write_version
 from cumulus.sources import lookup as L
@@ -149,6 +151,16 @@ def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reproduction_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day over the merged history, how many people one infected person goes on to infect."""
+    return reproduction_numbers_of(country_daily_totals(spark, data_dir))
+
+
+def growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' merged history split into phases of steady growth or decline."""
+    return growth_phases_of(repaired_arrays(spark, data_dir))
+
+
 def continent_weekly_rates_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean daily increase per continent over the merged history of all series."""
     long = U.repaired_long_table(repaired_arrays(spark, data_dir))
@@ -290,6 +302,16 @@ COUNTRY_DAILY_TOTALS_SQL = _REPAIRED_BASE + """
 SELECT Country, day, sum(repaired) AS total, sum(increment) AS increment, count(*) AS series
 FROM rt GROUP BY Country, day
 """
+REPRODUCTION_NUMBERS_SQL = _REPAIRED_BASE + """,
+i AS MATERIALIZED (SELECT Country, day, sum(increment) AS increment FROM rt GROUP BY Country, day),
+w AS (SELECT s, pow(s, 0.87) * exp(-0.28 * s) / sum(pow(s, 0.87) * exp(-0.28 * s)) OVER () AS w FROM range(1, 29) AS t(s)),
+c AS (SELECT a.Country, a.day, sum(b.increment) AS cases FROM i AS a JOIN i AS b
+      ON b.Country = a.Country AND b.day BETWEEN a.day - 6 AND a.day GROUP BY ALL),
+e AS (SELECT a.Country, a.day, sum(w.w * b.increment) AS expected
+      FROM i AS a, range(0, 7) AS t(k), w, i AS b
+      WHERE b.Country = a.Country AND b.day = a.day - CAST(t.k + w.s AS INTEGER) GROUP BY ALL)
+SELECT Country, day, cases, expected, cases / expected AS r FROM c JOIN e USING (Country, day) WHERE expected >= 10
+"""
 GROUP_TREND_STATS_EXTENDED_SQL = _REPAIRED_BASE + """,
 full_keys AS (SELECT sid FROM rt GROUP BY sid
               HAVING min(day) = DATE '2020-01-22' AND max(day) = (SELECT max(day) FROM rt)),

@@ -86,9 +86,17 @@ def publish(df: DataFrame, out_dir: str, fmt: str = "parquet", partition_by: Seq
     w.save(f"{out_dir}.new-{turn}")
     fs, target, jvm = _fs(spark, out_dir)
     path = jvm.org.apache.hadoop.fs.Path
-    if fs.exists(target) and not fs.rename(target, path(f"{out_dir}.replaced-{turn}")):
+    earlier = path(f"{out_dir}.replaced-{turn}")
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, earlier):
         raise OSError(f"cannot move the earlier output in {out_dir}")
-    if not fs.rename(path(f"{out_dir}.new-{turn}"), target):
+    placed = False
+    try:
+        placed = fs.rename(path(f"{out_dir}.new-{turn}"), target)
+    finally:
+        if replaces and not placed:
+            fs.rename(earlier, target)
+    if not placed:
         raise OSError(f"cannot move the new output to {out_dir}")
     return out_dir
 

@@ -17,6 +17,7 @@ NAMES = [
     "restatement_diff",
     "repaired_series_table",
     "country_daily_totals",
+    "reproduction_numbers",
     "group_trend_stats_extended",
 ]
 
