@@ -1,10 +1,11 @@
 """Find licence notices: exact phrases, and lines that contain a known notice's words.
 
 The second part is an exact set-similarity join.  The words of the notices are
-ordered by their frequency in the whole corpus, rarest first.  A line that
+ordered by their frequency in the whole corpus, rarest first.  A block that
 holds enough of a notice's words must share one of the rarest of them, so only
-lines with such a word are compared; a line with too few words, or whose shared
+blocks with such a word are compared; a block with too few words, or whose shared
 word comes too late in either order, is left out before the exact comparison.
+A block is a few consecutive lines, since notices are often wrapped.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from cumulus.llm.frames import row_key, saved
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+#: Lines over which a notice may be wrapped.
+BLOCK_LINES = 3
+
 #: Label and words of known notices; a label may have several.
 NOTICES = [
     ("mit", "released under the mit license"),
@@ -76,14 +80,21 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFram
 
 
 def join_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.92) -> DataFrame:
-    """Lines that hold at least ``threshold`` of a notice's distinct words: ``key, line, label, score``."""
+    """Blocks that hold at least ``threshold`` of a notice's distinct words: ``key, line, label, score``.
+
+    A block begins with a line that has a notice's word, numbered from 0 by
+    ``line``, and holds the next ``BLOCK_LINES - 1`` lines as well.
+    """
     sets = [(label, list(dict.fromkeys(words.split()))) for label, words in notices]
     vocabulary = sorted({word for _, words in sets for word in words})
     literal = lambda words: F.array(*map(F.lit, words))
     needs = [math.ceil(threshold * len(words)) for _, words in sets]
-    blocks = docs.select(row_key(docs).alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    words = F.array_intersect(literal(vocabulary), F.split(_plain(F.col("block")), " "))
-    blocks = saved(blocks.select("key", "line", words.alias("words")).where(F.size("words") >= min(needs)), "notice_blocks")
+    # a line keeps only words of notices, so joining lines costs little
+    lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(literal(vocabulary), F.split(_plain(line), " ")))
+    lines = docs.select(row_key(docs).alias("key"), F.explode(F.array(lines)).alias("lines"))
+    block = lambda line, at: F.when(F.size(line) > 0, F.array_distinct(F.flatten(F.slice("lines", at + 1, BLOCK_LINES))))
+    blocks = lines.select("key", F.posexplode(F.transform("lines", block)).alias("line", "words"))
+    blocks = saved(blocks.where(F.size("words") >= min(needs)), "notice_blocks")
 
     counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()
     frequency = {row["word"]: row["count"] for row in counted}
@@ -109,7 +120,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
 
     Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score``: labels as arrays; the score is the best share of a notice's
-    words in one line, 1 where a phrase occurs and 0 where nothing is found.  A
+    words in one block of lines, 1 where a phrase occurs and 0 where nothing is found.  A
     null text counts as empty.  Rows that agree in id and text get equal
     results; an empty table gives an empty one.
     """

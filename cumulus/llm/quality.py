@@ -167,14 +167,15 @@ def robust_distances(stats: DataFrame, keep: float = 0.75, steps: int = 3, min_g
     return near.join(saved_side(scale, "quality_scales"), "team").withColumn("distance", F.col("d") / F.col("scale")).drop("team", "centre", "inverse", "d", "scale", *names)
 
 
-def judge_quality(docs: DataFrame, deviate: float = 5.75) -> DataFrame:
+def judge_quality(docs: DataFrame, deviate: float = 6.0) -> DataFrame:
     """Decide for every document whether it is kept.
 
     Returns ``doc_id, lang, source, row``, the counts, ``distance``,
     ``base_failed`` and ``kept``.  Texts of fewer than 20 words, or with more
     than 30 % of their words in repeated eight-word windows, fail at once; of the others those go
     whose distance is beyond the chi-square value at normal deviate
-    ``deviate``, which ordinary texts do not come near.  Null texts count as empty and fail.  An empty table gives an
+    ``deviate``: at 6, one in a billion texts whose statistics vary normally
+    would go.  Null texts count as empty and fail.  An empty table gives an
     empty one; repeated rows are judged alike.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
