@@ -304,12 +304,12 @@ FROM rt GROUP BY Country, day
 """
 REPRODUCTION_NUMBERS_SQL = _REPAIRED_BASE + """,
 i AS MATERIALIZED (SELECT Country, day, sum(increment) AS increment FROM rt GROUP BY Country, day),
-w AS (SELECT s, pow(s, 0.87) * exp(-0.28 * s) / sum(pow(s, 0.87) * exp(-0.28 * s)) OVER () AS w FROM range(1, 29) AS t(s)),
+weights AS (SELECT s, pow(s, 0.87) * exp(-0.28 * s) / sum(pow(s, 0.87) * exp(-0.28 * s)) OVER () AS w FROM range(1, 29) AS t(s)),
 c AS (SELECT a.Country, a.day, sum(b.increment) AS cases FROM i AS a JOIN i AS b
       ON b.Country = a.Country AND b.day BETWEEN a.day - 6 AND a.day GROUP BY ALL),
-e AS (SELECT a.Country, a.day, sum(w.w * b.increment) AS expected
-      FROM i AS a, range(0, 7) AS t(k), w, i AS b
-      WHERE b.Country = a.Country AND b.day = a.day - CAST(t.k + w.s AS INTEGER) GROUP BY ALL)
+e AS (SELECT a.Country, a.day, sum(weights.w * b.increment) AS expected
+      FROM i AS a, range(0, 7) AS t(k), weights, i AS b
+      WHERE b.Country = a.Country AND b.day = a.day - CAST(t.k + weights.s AS INTEGER) GROUP BY ALL)
 SELECT Country, day, cases, expected, cases / expected AS r FROM c JOIN e USING (Country, day) WHERE expected >= 10
 """
 GROUP_TREND_STATS_EXTENDED_SQL = _REPAIRED_BASE + """,
