@@ -17,6 +17,7 @@ from cumulus.functions import dates as D
 from cumulus.operators import bulletins as B
 from cumulus.operators import weekly as W
 from cumulus.operators.delays import outcome_delays_of
+from cumulus.operators.occupancy import forecast_occupancy
 from cumulus.sinks.reports import write_ordered_csv, write_per_key_csv
 from cumulus.sinks.tables import publish, read_current, upsert
 
@@ -169,6 +170,15 @@ def weekly_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.orderBy("stato", "week")
 
 
+def intensive_care_forecast(spark: SparkSession, data_dir: str, first_day: _dt.date = _dt.date(2020, 12, 14), days: int = 14) -> DataFrame:
+    """Every area's intensive-care patients on each of ``days`` days from ``first_day`` on.
+
+    Learns only from bulletins published before ``first_day`` begins.
+    """
+    known = _bulletins(spark, data_dir).where(F.col("published_at") < F.lit(first_day).cast("timestamp_ntz"))
+    return forecast_occupancy(latest_bulletins_of(known), "terapia_intensiva", first_day, days)
+
+
 def national_weekly_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly mean daily increase of recoveries and tests over all areas together, also written as a CSV report."""
     totals = B.national_totals(latest_bulletins_of(_bulletins(spark, data_dir)), RATE_COUNTERS)

@@ -17,6 +17,7 @@ from cumulus.functions.dates import week_start
 from cumulus.operators import trends as T
 from cumulus.operators import updates as U
 from cumulus.operators.clusters import cluster_values
+from cumulus.operators.outbreaks import outbreaks_of, positioned, rising
 from cumulus.operators.phases import growth_phases_of
 from cumulus.operators.reproduction import reproduction_numbers_of
 from cumulus.operators.series import with_slope
@@ -161,6 +162,18 @@ def growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_phases_of(repaired_arrays(spark, data_dir))
 
 
+def outbreak_clusters(spark: SparkSession, data_dir: str, limit_km: float = 250.0) -> DataFrame:
+    """For every week, the places whose counts rise fast, joined into outbreaks across all borders."""
+    wide = _wide(spark, data_dir)
+    unique, _ = U.wide_kept_unique(wide, _value_cols(wide))
+    second_week = FIRST_DAY + _dt.timedelta(7)  # the first one has none before it
+    active = rising(U.repaired_long_table(repaired_arrays(spark, data_dir)), KEYS, second_week)
+    where = unique.select(*KEYS, "Lat", "Long")
+    placed = active.join(where, U.null_safe_on(active, where, KEYS)).select("week_start", active["State"], active["Country"], "increase", "Lat", "Long")
+    found = outbreaks_of(materialize(positioned(placed, "Lat", "Long", limit_km)), limit_km)
+    return found.select("week_start", *KEYS, "increase", "outbreak", "places", "outbreak_increase")
+
+
 def continent_weekly_rates_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean daily increase per continent over the merged history of all series."""
     long = U.repaired_long_table(repaired_arrays(spark, data_dir))
