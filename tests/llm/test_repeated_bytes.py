@@ -70,3 +70,11 @@ def test_suffix_array_and_common_prefixes(seed):
     for k in range(1, len(data)):
         a, b = heads[k - 1], heads[k]
         assert shared[k] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def test_equal_strings_have_equal_hashes_however_long_the_data_is():
+    size = 5 * repeated_bytes.PART
+    data = np.random.RandomState(3).randint(0, 255, size).astype(np.uint8)
+    data[-300:] = data[100:400]
+    hashes = repeated_bytes.StringHashes(repeated_bytes.gram_hashes(data))(np.array([100, size - 300, 101]), 200)
+    assert hashes[0] == hashes[1] != hashes[2]
