@@ -76,17 +76,15 @@ def approx_heavy_countries(spark: SparkSession, data_dir: str, threshold: float
     return counts.select("Country", share.alias("share")).where(F.col("share") >= threshold)
 
 
-def _merge_inputs(spark: SparkSession, data_dir: str):
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = _wide(spark, data_dir)
-    unique, conflicts = U.wide_kept_unique(wide, _value_cols(wide))
-    values = U.wide_long(unique, _value_cols(wide), FIRST_DAY)
-    return values, conflicts
+    return U.merge_series(wide, _value_cols(wide), FIRST_DAY, _feed(spark, data_dir))
 
 
 def merged_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The merged long series (``State, Country, day, value, source``) and the conflicting keys."""
-    values, conflicts = _merge_inputs(spark, data_dir)
-    return U.merge_updates(values, _feed(spark, data_dir), conflicts), conflicts
+    wide = _wide(spark, data_dir)
+    return U.merged_long(_merged(spark, data_dir)), U.wide_kept_unique(wide, _value_cols(wide))[1]
 
 
 def upsert_merged(merged: DataFrame, table_dir: str, conflicts: DataFrame | None = None) -> str:
@@ -123,8 +121,7 @@ def merge_series_updates(spark: SparkSession, data_dir: str, table_dir: str | No
 
 def repaired_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged history per key as filled, repaired arrays with increments."""
-    merged, _ = merged_series(spark, data_dir)
-    return U.repaired_arrays(U.series_arrays_from_long(merged.select(*KEYS, "day", "value")))
+    return U.repaired_arrays(U.merged_arrays(_merged(spark, data_dir)))
 
 
 _TABLE_SCHEMA = "State STRING, day DATE, value DOUBLE, repaired DOUBLE, increment DOUBLE, Country STRING"
@@ -207,7 +204,8 @@ def monthly_trend_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Da
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days where the feed's current value differs from the wide table's, and by how much."""
-    values, _ = _merge_inputs(spark, data_dir)
+    wide = _wide(spark, data_dir)
+    values = U.wide_long(U.wide_kept_unique(wide, _value_cols(wide))[0], _value_cols(wide), FIRST_DAY)
     return U.restatements(values, _feed(spark, data_dir)).select(
         *KEYS, "day", "wide_value", "update_value", "change"
     )

@@ -82,3 +82,9 @@ def test_continent_weekly_rates_add_up_to_the_last_values(spark, data_root):
             if g.country == series.Country:
                 expected[g.continent] = expected.get(g.continent, 0) + series.repaired[-1]
     assert totals == pytest.approx(expected)
+
+
+def test_a_merged_series_is_one_row_until_it_is_repaired(spark, sf001):
+    plan = J.repaired_arrays(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan  # a row per series and day would fill the tasks' memory
+    assert plan.count("Exchange hashpartitioning") == 1
