@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cumulus.llm import jaccard_join, language_model, licenses, line_dedup, mixing, neighbours, packing, private_data, quality, sharding
+from cumulus.llm import jaccard_join, language_model, licenses, line_dedup, mixing, neighbours, packing, private_data, quality, recurrent, sharding
 
 WORD = r"[^\x20\x09-\x0D]+"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -275,3 +275,12 @@ def test_pipeline_stages_keep_the_columns(spark, odd_docs, no_docs):
             if "row" in docs.columns:
                 assert docs.count() > 0 and docs.where(" OR ".join(f"NOT startswith({name}, '{name}')" for name in names)).isEmpty()
     assert docs.count() == 0
+
+
+def test_the_network_learns_from_every_document(odd_docs):
+    parts = language_model.split_documents(odd_docs, 2)
+    assert all(part.count() for part in parts)
+    assert sorted(map(repr, parts[0].unionByName(parts[1]).collect())) == sorted(map(repr, odd_docs.collect()))
+    start = recurrent.initial(np.ones(8))
+    learned = recurrent.train(start, np.arange(40, dtype=np.int8) % 8)  # fewer words than two for each stream
+    assert (learned["word"] != start["word"]).any()
