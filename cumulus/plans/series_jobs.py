@@ -177,7 +177,8 @@ def sample_series_for_review(
     keyed = series.withColumn("_row", F.xxhash64(*series.columns))
     drawn = F.filter(F.sequence(F.lit(1), F.col("count").cast("int")), lambda i: F.pmod(F.xxhash64(F.lit(seed), "_row", i), F.lit(10**9)) < int(fraction * 10**9))
     chosen = keyed.groupBy("_row").count().select("_row", drawn.alias("_drawn")).where(F.size("_drawn") > 0)
-    rows = keyed.join(chosen, "_row").dropDuplicates(["_row"])
+    # Spark takes a series for a single value when it compares the sides, so it could send the whole table instead.
+    rows = keyed.join(F.broadcast(chosen), "_row").dropDuplicates(["_row"])
     sampled = rows.withColumn("_drawn", F.explode("_drawn")).select(*series.columns)
     return S.repair_summary(sampled).select(*S.KEYS, "changed_days")
 

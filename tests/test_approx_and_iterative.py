@@ -74,3 +74,13 @@ def test_sample_does_not_depend_on_the_split_of_the_input(spark, data_root):
         assert draw() == first and first
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_sample_sends_the_drawn_rows_and_not_the_series(spark, tmp_path):
+    days = [F.lit(1.0).alias(f"d_1_{d}_20") for d in range(22, 32)]
+    wide = spark.range(20000).select(F.lit("P").alias("State"), F.col("id").cast("string").alias("Country"), F.lit(0.0).alias("Lat"), F.lit(0.0).alias("Long"), *days)
+    wide.write.parquet(f"{tmp_path}/series_wide.parquet")
+    drawn = J.sample_series_for_review(spark, str(tmp_path))
+    assert drawn.collect()
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan.split("Initial Plan")[0]
