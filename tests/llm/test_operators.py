@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,15 @@ def test_packing_is_a_round_trip(spark, odd_docs):
         assert sum(n for _, n in places) <= 2048
 
 
+def test_a_task_holds_the_ids_of_few_documents():
+    read = []
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(3000)], "text": ["a b c"] * 3000})
+    parts = packing.cut_pieces(batch, lambda text: read.append(text) or np.array([5, 6, 7]), 2, 1)
+    first = next(parts)
+    assert len(read) == packing.DOCUMENTS < 3000 and first.num_rows == 2 * len(read)
+    assert first.num_rows + sum(part.num_rows for part in parts) == 6000 and len(read) == 3000
+
+
 def test_lengths_go_into_the_shortest_pack():
     assert sorted(packing.plan_patterns({1500: 1, 1000: 1, 1200: 1, 300: 1}, 2048)) == [(1, [1000, 300]), (1, [1200]), (1, [1500])]
     lengths = Counter(np.random.RandomState(4).gamma(2, 200, 20_000).clip(1, 2048).astype(int).tolist())
