@@ -124,18 +124,31 @@ def repaired_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.repaired_arrays(U.merged_arrays(_merged(spark, data_dir)))
 
 
+#: Days that one task sorts by country while it writes them, about 0.1 GB of memory.
+TASK_DAYS = 1_000_000
+
+
+def in_country_order(arrays: DataFrame) -> DataFrame:
+    """Series in ranges of (Country, State), each with about ``TASK_DAYS`` days at most.
+
+    A small country's series stay in one task and a large one's are split over
+    several, so each task writes few country folders.  Series are moved as
+    arrays and become a row per day only where they are written; more series
+    make more tasks, not larger ones.
+    """
+    days = arrays.agg(F.sum(F.size("series_values"))).first()[0] or 0
+    tasks = max(arrays.sparkSession.sparkContext.defaultParallelism, -(-days // TASK_DAYS))
+    return arrays.repartitionByRange(tasks, "Country", "State")
+
+
 _TABLE_SCHEMA = "State STRING, day DATE, value DOUBLE, repaired DOUBLE, increment DOUBLE, Country STRING"
 
 
 def repaired_series_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged history, filled and repaired with daily increments, written partitioned by country."""
-    # The compact per-series arrays are checkpointed once, so the range
-    # partitioner's sampling pass reads them instead of recomputing the merge.
-    long = U.repaired_long_table(materialize(repaired_arrays(spark, data_dir)))
-    # Range partitions on (Country, State) keep a small country's rows in one
-    # task and split a country holding a large share over several, so each
-    # task writes few country folders and no task holds a hot country alone.
-    ranged = long.repartitionByRange("Country", "State")
+    # The compact per-series arrays are checkpointed once, so counting and
+    # sampling them reads the result instead of recomputing the merge.
+    ranged = U.repaired_long_table(in_country_order(materialize(repaired_arrays(spark, data_dir))))
     out = out_dir or f"{shared_dir(spark)}/tables/repaired_series/{folder_tag(data_dir)}"
     table = spark.read.schema(_TABLE_SCHEMA).parquet(publish(ranged, out, partition_by=["Country"]))
     return table.select("State", "Country", "day", "value", "repaired", "increment")

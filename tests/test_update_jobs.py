@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.plans import update_jobs as J
 from tests.compare import assert_same
@@ -88,3 +89,17 @@ def test_a_merged_series_is_one_row_until_it_is_repaired(spark, sf001):
     plan = J.repaired_arrays(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan  # a row per series and day would fill the tasks' memory
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_large_country_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(J, "TASK_DAYS", 50)
+    days = [float(d) for d in range(30)]
+    names = ["State", "Country", "Lat", "Long", *(f"d_{i}" for i in range(30))]
+    wide = spark.createDataFrame([(f"Place {i}", "Aland", 0.0, 0.0, *days) for i in range(40)], names)
+    wide.write.parquet(f"{tmp_path}/series_wide.parquet")
+    feed = "update_id long, State string, Country string, day date, value double, received_at timestamp_ntz"
+    spark.createDataFrame([], feed).write.parquet(f"{tmp_path}/series_updates.parquet")
+    table = J.repaired_series_table(spark, str(tmp_path), f"{tmp_path}/out")
+    files = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 40 * 30
+    assert max(files) <= 100
