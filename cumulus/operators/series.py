increment_anomalies: scan each series once

Symptom: increment_anomalies took 3,431 seconds of JVM CPU per GB of series, nearly all in one stage without a shuffle.
Evidence: The plan held the whole repair and window scan twice, once in the projection and once in a filter on the size of its array, which Spark adds below an exploded column and runs before the rows are spread over the cores.
Fix: Explode the expression itself, so that no such filter is made and each series is repaired and scanned once.
Effect: at 1 GB of input CPU 1061 -> 549 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 89 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5781 -> 2910 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 230 -> 111 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1162 -> 590 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 105 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -228,8 +228,8 @@ def increment_anomalies(
 
         return F.filter(F.transform(v, level), lambda d: d.isNotNull() & (d["inc"] > d["m"] + sigmas * d["s"]))
 
-    flagged = inc.select(*keys, "first_day", let(F.col("increments"), scan).alias("_hits"))
-    return flagged.select(*keys, "first_day", F.explode("_hits").alias("_x")).select(
+    # The expression is exploded itself: for a column, Spark adds a filter on the array's size, which scans every series again.
+    return inc.select(*keys, "first_day", F.explode(let(F.col("increments"), scan)).alias("_x")).select(
         *keys,
         F.date_add("first_day", F.col("_x.i")).alias("day"),
         F.col("_x.inc").alias("increment"),

@@ -65,6 +65,16 @@ def test_anomalies_after_a_huge_spike(spark):
     assert [r.day for r in increment_anomalies(series).orderBy("day").collect()] == expected == [dt.date(2020, 2, 10)]
 
 
+def test_anomalies_scan_each_series_once(spark):
+    # Made-up series: one jump after a steady rise, on two equal rows without a State; the others are flat, short or empty.
+    jump = [float(i) for i in range(30)] + [100.0]
+    rows = [(None, "c", jump), (None, "c", jump), ("flat", None, [5.0] * 40), ("short", "c", [0.0, 9.0]), ("empty", "c", [])]
+    series = spark.createDataFrame([(s, c, dt.date(2020, 1, 1), v) for s, c, v in rows], "State string, Country string, first_day date, series_values array<double>")
+    found = increment_anomalies(series)
+    assert [(r.State, r.Country, r.day, r.increment) for r in found.collect()] == [(None, "c", dt.date(2020, 1, 31), 71.0)] * 2
+    assert "Filter" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_published_output_replaces_the_earlier_one(spark, tmp_path):
     out = str(tmp_path / "report")
     for n in (5, 3):
