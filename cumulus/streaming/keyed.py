@@ -6,11 +6,12 @@ value on the latest of several deliveries.  Instead of re-implementing each
 rule as streaming state, a micro-batch is handled in three steps:
 
 1. its rows are appended to a raw log, once per batch id, tagged with a
-   hash bucket of their group key and sorted by it;
-2. the groups (e.g. areas) it touches are recomputed from the raw log with
-   the same batch operator the batch job uses; the filter on the touched
-   buckets is pushed to the Parquet scan, which skips row groups of other
-   buckets;
+   hash bucket of their group key and sorted by it; from there on only the
+   log is read, never the source again;
+2. the groups (e.g. areas) it touches are listed once and recomputed from the
+   raw log with the same batch operator the batch job uses; the filter on the
+   touched buckets is pushed to the Parquet scan, which skips row groups of
+   other buckets;
 3. the recomputed rows of those groups are written as a snapshot tagged
    with the batch id, with one marker row per touched group so that a
    group whose result became empty is represented too.
@@ -30,6 +31,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cumulus.operators.updates import null_safe_on
 from cumulus.sinks.tables import _fs
@@ -70,6 +72,11 @@ def write_once(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/b{batch_id + 1:012d}-{uuid.uuid4().hex}")
 
 
+def read_batch(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows that ``write_once`` saved as batch ``batch_id`` of ``folder``."""
+    return spark.read.schema(schema).parquet(_complete(spark, folder)[batch_id])
+
+
 def read_log(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
     """The log of ``folder``: its newest compaction plus every complete batch after it.
 
@@ -114,6 +121,10 @@ class KeyedSnapshots:
     def raw_dir(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def touched_dir(self) -> str:
+        return f"{self.root}/touched"
+
     @property
     def out_dir(self) -> str:
         return f"{self.root}/snapshots"
@@ -141,9 +152,12 @@ class KeyedSnapshots:
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.group_keys]), F.lit(self.buckets)).cast("int")
         filed = prepared.withColumn(_BUCKET, bucket).sortWithinPartitions(_BUCKET)
         write_once(filed, self.raw_dir, batch_id)
-        buckets = [r[0] for r in filed.select(_BUCKET).distinct().collect()]
+        # Saved, the touched groups have a known size, so Spark need not shuffle the log to join it with a few of them.
+        groups = read_batch(spark, self.raw_dir, batch_id, filed.schema).select(*self.group_keys, _BUCKET).distinct()
+        write_once(groups, self.touched_dir, batch_id)
+        touched = read_batch(spark, self.touched_dir, batch_id, groups.schema)
+        buckets = [r[0] for r in touched.select(_BUCKET).distinct().collect()]
         raw = read_log(spark, self.raw_dir, filed.schema).where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
-        touched = prepared.select(*self.group_keys).distinct()
         rows = raw.join(touched, null_safe_on(raw, touched, self.group_keys), "left_semi")
         write_once(self._tag(self.recompute(rows), touched, batch_id), self.out_dir, batch_id)
 

@@ -1,0 +1,29 @@
+"""Results kept current per group from a stream of batches."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from cumulus.operators.updates import late_deliveries_by_day
+from cumulus.streaming.jobs import late_arrival_counts
+
+
+def test_each_batch_is_read_once(spark, tmp_path):
+    schema = "update_id long, State string, Country string, day date, value double, received_at timestamp_ntz"
+    day, at = lambda n: dt.date(2020, 2, n), lambda n: dt.datetime(2020, 2, n)
+    # Made-up deliveries: places without a State, a day or a value; the second batch repeats one and restates another.
+    first = [(1, None, "A", day(1), 5.0, at(2)), (2, "s", "B", day(1), None, at(4)), (3, "s", "B", None, 1.0, at(2)), (4, "t", "C", day(2), 2.0, at(3))]
+    second = [first[0], first[0], (5, "s", "B", day(1), 7.0, at(9))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    job = late_arrival_counts(str(tmp_path / "late"))
+    for batch_id, rows in enumerate((first, [], second)):
+        job.process_batch(spark.createDataFrame(rows, schema).mapInArrow(counted, schema), batch_id)
+    assert read.value == len(first) + len(second)
+    expected = late_deliveries_by_day(spark.createDataFrame(first + second, schema))
+    assert sorted(map(tuple, job.current(spark).select(*expected.columns).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
